@@ -27,21 +27,28 @@ _LAST_FILLED = "greatest(" + ", ".join(
 _FIRST_BLANK_NAME = "coalesce(" + ", ".join(
     f"CASE WHEN {_q(f)} IS NULL THEN '{f}' END" for f in _CHECKED) + ")"
 
-# Raw rows with every field trimmed (blank as NULL), header lines removed.
-TRIMMED_CTE = (
-    "trimmed AS (SELECT "
-    + ", ".join(f"{_trim(f)} AS {_q(f)}" for f in presets.RAW_FIELDS)
-    + ", source_file, line_number FROM complaints),\n"
-    + f"data_lines AS (SELECT * FROM trimmed WHERE NOT coalesce({_HEADER}, false))"
-)
-
-# Ingested records: blank fields only at the end.
-INGESTED_CTE = (
-    TRIMMED_CTE + ",\ningested AS (SELECT "
-    + ", ".join(_q(f) for f in presets.INGESTED_FIELDS)
-    + ", source_file, line_number FROM data_lines WHERE "
-    + f"{_FIRST_BLANK} IS NULL OR {_LAST_FILLED} IS NULL OR {_FIRST_BLANK} > {_LAST_FILLED})"
-)
+def trimmed_cte(source: str = "complaints") -> str:
+    """Raw rows of ``source`` with every field trimmed (blank as NULL), header lines removed."""
+    return (
+        "trimmed AS (SELECT "
+        + ", ".join(f"{_trim(f)} AS {_q(f)}" for f in presets.RAW_FIELDS)
+        + f", source_file, line_number FROM {source}),\n"
+        + f"data_lines AS (SELECT * FROM trimmed WHERE NOT coalesce({_HEADER}, false))"
+    )
+
+
+def ingested_cte(source: str = "complaints") -> str:
+    """Ingested records of ``source``: blank fields only at the end."""
+    return (
+        trimmed_cte(source) + ",\ningested AS (SELECT "
+        + ", ".join(_q(f) for f in presets.INGESTED_FIELDS)
+        + ", source_file, line_number FROM data_lines WHERE "
+        + f"{_FIRST_BLANK} IS NULL OR {_LAST_FILLED} IS NULL OR {_FIRST_BLANK} > {_LAST_FILLED})"
+    )
+
+
+TRIMMED_CTE = trimmed_cte()
+INGESTED_CTE = ingested_cte()
 
 
 def _upper(col: str) -> str:
