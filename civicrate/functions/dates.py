@@ -56,4 +56,4 @@ def export_date(source_file: Column | str) -> Column:
     """The yyyymmdd date before '.csv' in a landed export's name, as a date."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
     digits = F.regexp_extract(c, EXPORT_DATE_PATTERN, 1)
-    return F.try_to_date(F.when(digits != "", digits), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.when(digits != "", digits), "yyyyMMdd")
