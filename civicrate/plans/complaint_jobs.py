@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicrate.operators import cleaning, counts
-from civicrate.plans.workspace import publish_new
+from civicrate.plans import incremental
+from civicrate.plans.workspace import new_folder, publish_new
 from civicrate.sources.tables import read_complaints
 
 
@@ -104,3 +105,19 @@ def area_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_areas_by_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty areas with the most complaints."""
     return counts.top_areas(counts.complaints_by_area(normalized(spark, data_dir)), 20)
+
+
+def upsert_complaints_by_id(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                            files_per_merge: int | None = None) -> DataFrame:
+    """Current table of the latest exported version of each complaint."""
+    state = state_dir or new_folder(spark, "complaints_by_id")
+    table = incremental.upsert_by_id(spark, read_complaints(spark, data_dir), state, files_per_merge)
+    return table.select("id", "complaint_type", "complaint_descriptor", "date_received", "NTA",
+                        "source_file", "line_number")
+
+
+def merge_area_counts_by_file(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                              files_per_merge: int | None = None) -> DataFrame:
+    """Per-area counts maintained file by file, each file applied once."""
+    state = state_dir or new_folder(spark, "area_counts_by_file")
+    return incremental.merge_counts_by_file(spark, read_complaints(spark, data_dir), state, files_per_merge)

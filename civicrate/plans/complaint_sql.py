@@ -170,3 +170,14 @@ TOP_AREAS_BY_COMPLAINTS_SQL = (
     + " \"NTA\", total_complaints FROM by_area WHERE \"NTA\" IS NOT NULL"
     + " ORDER BY total_complaints DESC, \"NTA\" COLLATE \"binary\" LIMIT 20"
 )
+
+UPSERT_COMPLAINTS_BY_ID_SQL = (
+    "WITH " + INGESTED_CTE
+    + ",\nranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY"
+    " try_strptime(regexp_extract(source_file, '(\\d{8})\\.csv$', 1), '%Y%m%d') DESC, source_file DESC,"
+    " line_number DESC) AS rn FROM ingested WHERE id IS NOT NULL)"
+    "\nSELECT id, complaint_type, complaint_descriptor, date_received, \"NTA\", source_file, line_number"
+    " FROM ranked WHERE rn = 1"
+)
+
+MERGE_AREA_COUNTS_BY_FILE_SQL = COMPLAINTS_BY_AREA_SQL
