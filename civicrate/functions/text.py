@@ -21,6 +21,20 @@ def trim_control(col: Column | str) -> Column:
     return F.btrim(_c(col), F.lit(CONTROL_CHARS))
 
 
+def is_blank(col: Column | str) -> Column:
+    """True for NULL, empty or all-control text (U+0000..U+0020 only).
+
+    The trim runs only when the first character is itself a control
+    character or space, so filled fields cost one comparison.
+    """
+    c = _c(col)
+    first = F.substring(c, 1, 1)
+    return F.coalesce(
+        (c == "") | ((first <= F.lit(" ")) & (trim_control(c) == "")),
+        F.lit(True),
+    )
+
+
 def blank_to_null(col: Column | str) -> Column:
     """NULL for NULL or empty text, the value otherwise."""
     c = _c(col)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicrate import presets
 from civicrate.functions.dates import parse_received, split_datetime
-from civicrate.functions.text import clean_field, trim_control
+from civicrate.functions.text import clean_field, is_blank, trim_control
 
 LINEAGE = ("source_file", "line_number")
 
@@ -41,38 +41,33 @@ def trim_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return df.withColumns({f: clean_field(f) for f in fields})
 
 
-def _first_blank(fields: Sequence[str]) -> Column:
-    """1-based position of the first NULL field (NULL if none)."""
-    return F.least(*[F.when(F.col(f).isNull(), F.lit(i)) for i, f in enumerate(fields, 1)])
-
-
-def _last_filled(fields: Sequence[str]) -> Column:
-    """1-based position of the last non-NULL field (NULL if none)."""
-    return F.greatest(*[F.when(F.col(f).isNotNull(), F.lit(i)) for i, f in enumerate(fields, 1)])
+def blank_mask(fields: Sequence[str]) -> Column:
+    """Integer with one bit per field, set when the raw field is blank; the first field is the highest bit."""
+    n = len(fields)
+    terms = [F.when(is_blank(f), F.lit(1 << (n - i))).otherwise(F.lit(0)) for i, f in enumerate(fields, 1)]
+    return sum(terms[1:], terms[0])
 
 
 def complete(fields: Sequence[str], allow_trailing: bool = True) -> Column:
-    """Completeness rule over already-trimmed fields (blank = NULL).
+    """Completeness rule over raw fields: each field's blank test is evaluated once.
 
-    With ``allow_trailing`` a record passes when all its blank fields come
-    after its last filled field; otherwise it passes only with no blank.
+    With ``allow_trailing`` a record passes when its blank fields are all at
+    the end — the blank bits form a run of low bits, so mask + 1 is a power
+    of two; otherwise it passes only with no blank at all.
     """
-    first_blank = _first_blank(fields)
+    mask = blank_mask(fields)
     if not allow_trailing:
-        return first_blank.isNull()
-    last_filled = _last_filled(fields)
-    return first_blank.isNull() | last_filled.isNull() | (first_blank > last_filled)
+        return mask == 0
+    return F.bit_count(mask + 1) == 1
 
 
 def first_blank_field(fields: Sequence[str]) -> Column:
-    """Name of the first blank field, NULL if none."""
-    return F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f)) for f in fields])
+    """Name of the first blank raw field, NULL if none."""
+    return F.coalesce(*[F.when(is_blank(f), F.lit(f)) for f in fields])
 
 
-def _trimmed_records(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Header lines removed; kept fields trimmed with blanks as NULL."""
-    return trim_fields(drop_header_lines(raw).select(*presets.INGESTED_FIELDS, *keep),
-                       presets.INGESTED_FIELDS)
+def _data_lines(raw: DataFrame) -> DataFrame:
+    return drop_header_lines(raw)
 
 
 def ingest_complaints(raw: DataFrame, allow_trailing: bool = True,
@@ -85,16 +80,15 @@ def ingest_complaints(raw: DataFrame, allow_trailing: bool = True,
     Repeated rows and ids are all kept. ``keep`` names extra columns (such as
     ``source_file`` and ``line_number``) to carry through unchanged.
     """
-    trimmed = _trimmed_records(raw, keep)
-    return trimmed.filter(complete(presets.CHECKED_FIELDS, allow_trailing))
+    kept = _data_lines(raw).filter(complete(presets.CHECKED_FIELDS, allow_trailing))
+    return trim_fields(kept.select(*presets.INGESTED_FIELDS, *keep), presets.INGESTED_FIELDS)
 
 
 def quarantine_incomplete(raw: DataFrame, allow_trailing: bool = True) -> DataFrame:
     """The non-header rows that ingestion rejects, with the first blank field."""
-    trimmed = _trimmed_records(raw, LINEAGE)
-    rejected = trimmed.filter(~complete(presets.CHECKED_FIELDS, allow_trailing))
+    rejected = _data_lines(raw).filter(~complete(presets.CHECKED_FIELDS, allow_trailing))
     return rejected.select(
-        "source_file", "line_number", "id",
+        "source_file", "line_number", clean_field("id").alias("id"),
         first_blank_field(presets.CHECKED_FIELDS).alias("first_blank_field"),
     )
 

@@ -10,7 +10,7 @@ and attaches it with a broadcast of that one row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,10 +60,19 @@ def min_max_scale(df: DataFrame, col: str, out: str) -> DataFrame:
     return scaled.drop("_min", "_max")
 
 
-def area_rates(profile: DataFrame, counts: DataFrame) -> DataFrame:
-    """Race profile joined to per-area counts, with five rates and the scaled total rate."""
-    joined = join_on_name(profile, counts)
-    rates = per_capita(joined)
+def area_rates(profile: DataFrame, counts: DataFrame,
+               stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Race profile joined to per-area counts, with five rates and the scaled total rate.
+
+    Scaling reads the joined table twice (for the range and for the rows).
+    ``stage`` materializes the joined table in between — jobs pass a
+    function that writes it to the shared folder and reads it back — so the
+    complaints behind the counts are scanned and counted once. The joined
+    table has one row per matched area, so that write is small.
+    """
+    rates = per_capita(join_on_name(profile, counts))
+    if stage is not None:
+        rates = stage(rates)
     return min_max_scale(rates, presets.RATE_COLUMNS[0], presets.REGRESSION_LABEL)
 
 

@@ -63,9 +63,15 @@ def census_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.quality_issues(read_census(spark, data_dir))
 
 
+def staged(spark: SparkSession, name: str):
+    """A stage function that writes a (small) table to a new folder and reads it back."""
+    return lambda df: publish_new(spark, df, name)
+
+
 def area_rates_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.area_rates(race_profile_frame(spark, data_dir),
-                            counts.complaints_by_area(normalized(spark, data_dir)))
+                            counts.complaints_by_area(normalized(spark, data_dir)),
+                            stage=staged(spark, "area_join"))
 
 
 def area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +84,7 @@ def study_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ing = publish_new(spark, cleaning.ingest_complaints(read_complaints(spark, data_dir)), "ingested_complaints")
     by_area = publish_new(spark, counts.complaints_by_area(cleaning.normalize_complaints(ing)), "complaints_by_area")
     profile = publish_new(spark, race_profile_frame(spark, data_dir), "race_profile")
-    joined = publish_new(spark, rates.area_rates(profile, by_area), "area_rates")
+    joined = publish_new(spark, rates.area_rates(profile, by_area, stage=staged(spark, "area_join")), "area_rates")
     return joined.select("Neighborhood", "Borough", "TotalPopulation", "MajorityRace", "IsMajorityWhite",
                          "total_complaints", presets.RATE_COLUMNS[0], presets.REGRESSION_LABEL)
 
@@ -167,6 +173,6 @@ def full_study(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     cen = read_census(spark, data_dir)
     profile = publish(census.race_profile(census.race_table(cen)), f"{root}/race_profile", mode)
     publish(census.age_profile(census.age_table(cen)), f"{root}/age_profile", mode)
-    joined = publish(rates.area_rates(profile, by_area), f"{root}/area_rates", mode)
+    joined = publish(rates.area_rates(profile, by_area, stage=staged(spark, "area_join")), f"{root}/area_rates", mode)
     model = modeling.fit_elastic_net(joined)
     return publish(modeling.coefficient_table(model), f"{root}/coefficients", mode)
