@@ -23,6 +23,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g").config("spark.sql.ui.retainedExecutions", "50")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
