@@ -40,10 +40,28 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, max
             .option("latestFirst", "false").parquet(landing_dir))
 
 
-def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+# Constraint inference only adds derived IS NOT NULL filters, but over the
+# cleaning predicates (19 header comparisons and the blank mask) it grows
+# without bound when a micro-batch plan is re-optimized. A streaming query
+# runs on a copy of the session taken at start, so the setting is switched
+# off for that copy only and the caller's session is left as it was.
+_STREAM_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def _run(writer, checkpoint_dir: str, available_now: bool, spark: SparkSession) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    saved = {k: spark.conf.get(k, None) for k in _STREAM_PLANNING}
+    for k, v in _STREAM_PLANNING.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -53,7 +71,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     ingested = cleaning.ingest_complaints(raw, keep=cleaning.LINEAGE).select(
         *cleaning.LINEAGE, "id", "complaint_type", "date_received", "NTA")
     writer = ingested.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    return _run(writer, checkpoint_dir, available_now)
+    return _run(writer, checkpoint_dir, available_now, spark)
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -116,7 +134,7 @@ def counts_stream(spark: SparkSession, landing_dir: str, publish_dir: str, check
     else:
         agg = normalized.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_complaints"))
     writer = agg.writeStream.outputMode("update").foreachBatch(publish_updates(publish_dir, keys))
-    return _run(writer, checkpoint_dir, available_now)
+    return _run(writer, checkpoint_dir, available_now, spark)
 
 
 def parse_lines_stream(spark: SparkSession, landing_dir: str, parsed_dir: str, quarantine_dir: str,
@@ -134,7 +152,7 @@ def parse_lines_stream(spark: SparkSession, landing_dir: str, parsed_dir: str, q
             staged.unpersist()
 
     writer = feed.writeStream.foreachBatch(write_batch)
-    return _run(writer, checkpoint_dir, available_now)
+    return _run(writer, checkpoint_dir, available_now, spark)
 
 
 def read_batches(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
