@@ -134,19 +134,23 @@ def rates_with_age(rates: DataFrame, ages: DataFrame) -> DataFrame:
 def unmatched_names(counts: DataFrame, profile: DataFrame) -> DataFrame:
     """Names the name join loses: complaint names with no census name, and the reverse.
 
-    Both sides are reduced to distinct normalized names first; the two
-    anti-joins then work on per-name tables.
+    Both sides are reduced to distinct normalized names and compared in one
+    full outer join, so each side is computed once; a name present on only
+    one side is reported with that side.
     """
     area = (counts.filter(F.col("NTA").isNotNull())
             .groupBy(strip_parens("NTA").alias("name"))
-            .agg(F.sum("total_complaints").alias("total_complaints")))
+            .agg(F.sum("total_complaints").alias("total_complaints"), F.lit(True).alias("_in_area")))
     census = (profile.filter(F.col("Neighborhood").isNotNull())
-              .select(census_name_key("Neighborhood").alias("name")).distinct())
-    lost_areas = area.join(census, "name", "left_anti").select(
-        F.lit("complaints").alias("side"), "name", "total_complaints")
-    lost_census = census.join(area.select("name"), "name", "left_anti").select(
-        F.lit("census").alias("side"), "name", F.lit(None).cast("bigint").alias("total_complaints"))
-    return lost_areas.unionByName(lost_census)
+              .select(census_name_key("Neighborhood").alias("name")).distinct()
+              .withColumn("_in_census", F.lit(True)))
+    both = area.join(census, "name", "full_outer")
+    lost = both.filter(F.col("_in_area").isNull() | F.col("_in_census").isNull())
+    return lost.select(
+        F.when(F.col("_in_area"), F.lit("complaints")).otherwise(F.lit("census")).alias("side"),
+        "name",
+        F.when(F.col("_in_area"), F.col("total_complaints")).alias("total_complaints"),
+    )
 
 
 def name_crosswalk(ingested: DataFrame, census: DataFrame) -> DataFrame:
