@@ -31,3 +31,8 @@ def read_with_positions(spark, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         (F.col("_metadata.row_index") + 1).alias("row_in_file"),
     )
+
+
+def preview(df: DataFrame, order: list, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a result in a stated order (a top-k, not a sample)."""
+    return df.orderBy(*order).limit(n)

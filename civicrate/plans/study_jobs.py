@@ -20,6 +20,11 @@ def race_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_new(spark, census.race_table(read_census(spark, data_dir)), "race_table")
 
 
+def age_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Populated areas with the age total and 18 readably named bins, published."""
+    return publish_new(spark, census.age_table(read_census(spark, data_dir)), "age_table")
+
+
 def race_profile_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.race_profile(census.race_table(read_census(spark, data_dir)))
 

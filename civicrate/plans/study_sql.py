@@ -70,6 +70,12 @@ def _median(total="TotalPopulation") -> str:
         f"WHEN ({r}) * 2 >= {total} THEN {m}" for r, m in zip(running, presets.AGE_MIDPOINTS)) + " END"
 
 
+AGE_TABLE_SQL = (
+    "SELECT GeogName AS Neighborhood, Borough, Pop_1E AS TotalPopulation, "
+    + ", ".join(f'{s} AS "{b}"' for s, b in zip(presets.AGE_SOURCE, presets.AGE_BINS))
+    + " FROM census_areas WHERE Pop_1E > 0"
+)
+
 AGE_PROFILE_SQL = (
     "WITH " + AGE_CTE + ",\nap AS (SELECT Neighborhood, Borough, "
     + _mean(presets.AGE_MIDPOINTS) + " AS MeanAge, (" + _median() + ")::INT AS MedianAge FROM age_table)"
