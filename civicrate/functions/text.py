@@ -17,8 +17,17 @@ CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def trim_control(col: Column | str) -> Column:
-    """Strip characters U+0000..U+0020 from both ends (``F.trim`` keeps tabs)."""
-    return F.btrim(_c(col), F.lit(CONTROL_CHARS))
+    """Strip characters U+0000..U+0020 from both ends (``F.trim`` keeps tabs).
+
+    Most values need no trimming, so the trim runs only when the first
+    character or the last byte is in that range (in UTF-8 such a byte is
+    always a whole character; the byte test avoids walking the string).
+    """
+    c = _c(col)
+    space = F.lit(" ")
+    last_byte = F.substring(c.cast("binary"), -1, 1)
+    padded = (F.substring(c, 1, 1) <= space) | (last_byte <= F.lit(bytearray(b" ")))
+    return F.when(padded, F.btrim(c, F.lit(CONTROL_CHARS))).otherwise(c)
 
 
 def is_blank(col: Column | str) -> Column:
