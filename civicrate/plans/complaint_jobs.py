@@ -40,7 +40,7 @@ def complaints_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_new(spark, counts.complaints_by_area(normalized(spark, data_dir)), "complaints_by_area")
 
 
-def complaints_by_area_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaints_by_area_id_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-area counts as the original self-join on id produced them."""
     upper = cleaning.uppercase_fields(ingested(spark, data_dir))
     return counts.complaints_by_area_weighted_by_id(upper)

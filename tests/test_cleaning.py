@@ -122,7 +122,7 @@ def test_dedup_exact_keeps_one_row_per_line(spark):
     assert cleaning.dedup_exact(raw_frame(spark, rows)).count() == 2
 
 
-def test_ingest_job_matches_reference_sql(spark, small_dir):
+def test_ingest_job_matches_its_sql(spark, small_dir):
     from civicrate.plans.complaint_sql import INGEST_COMPLAINTS_SQL
     from tests.conftest import as_bag, duck_views
 
