@@ -166,3 +166,21 @@ def name_crosswalk(ingested: DataFrame, census: DataFrame) -> DataFrame:
     names = census.select("GeoID", census_name_key("GeogName").alias("_census_name"))
     joined = spellings.join(names, spellings["normalized_name"] == names["_census_name"], "left")
     return joined.select("raw_name", "normalized_name", "GeoID", "rows")
+
+
+def borough_mismatches(normalized: DataFrame, census: DataFrame) -> DataFrame:
+    """Complaints whose written borough differs from the borough of the census area their name joins.
+
+    The name join ignores boroughs; this reports where that matters.
+    Complaints are first counted per (area name, written borough), so the
+    join works on a per-area table; a census name shared by areas in
+    several boroughs yields one row per borough.
+    """
+    written = (normalized.filter(F.col("NTA").isNotNull() & F.col("borough").isNotNull())
+               .groupBy(strip_parens("NTA").alias("NTA"), F.col("borough").alias("complaint_borough"))
+               .agg(F.count(F.lit(1)).alias("complaints")))
+    areas = census.select(census_name_key("GeogName").alias("_name"),
+                          F.col("Borough").alias("census_borough")).distinct()
+    joined = written.join(areas, written["NTA"] == areas["_name"], "inner")
+    return joined.filter(F.upper("census_borough") != F.col("complaint_borough")).select(
+        "NTA", "complaint_borough", "census_borough", "complaints")

@@ -126,6 +126,11 @@ def area_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.name_crosswalk(ingested(spark, data_dir), read_census(spark, data_dir))
 
 
+def complaints_by_borough_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints whose written borough differs from their joined census area's borough."""
+    return rates.borough_mismatches(normalized(spark, data_dir), read_census(spark, data_dir))
+
+
 def borough_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borough frequency index of the joined feature table."""
     return modeling.borough_index(area_rates_frame(spark, data_dir))

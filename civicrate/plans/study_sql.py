@@ -230,3 +230,11 @@ RATE_REGRESSION_SINGLE_SQL = (
     "SELECT 'White' AS feature, round(coef, 10) AS coefficient, round(my - coef * mx, 10) AS intercept,"
     " n AS rows FROM f"
 )
+
+COMPLAINTS_BY_BOROUGH_MISMATCH_SQL = (
+    "WITH " + NORMALIZED_CTE + ",\nwritten AS (SELECT " + _parens('"NTA"') + " AS \"NTA\", borough AS complaint_borough,"
+    " count(*)::BIGINT AS complaints FROM normalized WHERE \"NTA\" IS NOT NULL AND borough IS NOT NULL GROUP BY 1, 2),\n"
+    "areas AS (SELECT DISTINCT " + _census_key("GeogName") + " AS name, Borough AS census_borough FROM census_areas)"
+    "\nSELECT w.\"NTA\", w.complaint_borough, a.census_borough, w.complaints FROM written w JOIN areas a"
+    " ON w.\"NTA\" = a.name WHERE " + _upper("a.census_borough") + " <> w.complaint_borough"
+)

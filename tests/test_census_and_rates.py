@@ -156,3 +156,13 @@ def test_area_rates_laws(spark, small_dir):
     out = area_rates_frame(spark, small_dir)
     scaled = [r[0] for r in out.select(presets.REGRESSION_LABEL).collect() if r[0] is not None]
     assert scaled and min(scaled) == 0.0 and max(scaled) == 1.0
+
+
+def test_borough_mismatches(spark):
+    normalized = spark.createDataFrame(
+        [("ELM PARK NORTH", "ASHMOOR"), ("ELM PARK NORTH", "DUNMERE"), ("ELM PARK NORTH", "DUNMERE"),
+         ("OAK", "DUNMERE"), (None, "ASHMOOR"), ("ELM PARK NORTH", None)],
+        "NTA string, borough string")
+    cen = spark.createDataFrame([("Elm Park (North)", "Ashmoor"), ("Oak", "Dunmere")], "GeogName string, Borough string")
+    got = [tuple(r) for r in rates.borough_mismatches(normalized, cen).collect()]
+    assert got == [("ELM PARK NORTH", "DUNMERE", "Ashmoor", 2)]
