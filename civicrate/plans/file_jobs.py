@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicrate import presets
-from civicrate.operators import census, cleaning, counts, layout
+from civicrate.functions.numeric import ratio
+from civicrate.operators import census, cleaning, counts, layout, rates
 from civicrate.plans.complaint_jobs import ingested, normalized
 from civicrate.plans.workspace import new_folder, publish_new
 from civicrate.sources import csv, lines, workbooks
@@ -105,6 +106,23 @@ def age_profile_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.age_profile(ages, keys=("release_year", "GeoID", "Neighborhood", "Borough"))
 
 
+def area_rates_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per resident against each earlier release's race total, per joined area.
+
+    Each release's populated areas are joined by normalized name to the
+    per-area complaint counts, as the current-sheet rates are; comparing
+    releases shows how much a rate depends on which census it divides by.
+    """
+    rel = census.keep_populated(_releases(spark, data_dir)).select(
+        "release_year", "GeoID", F.col("GeogName").alias("Neighborhood"), "Borough",
+        F.col("Pop_2E").alias("TotalPopulation"))
+    by_area = counts.complaints_by_area(normalized(spark, data_dir)).select("NTA", "total_complaints")
+    joined = rates.join_on_name(rel, by_area)
+    return joined.select(
+        "release_year", "GeoID", "Neighborhood", "Borough", "NTA", "TotalPopulation", "total_complaints",
+        ratio("total_complaints", "TotalPopulation").alias("complaints_per_capita"))
+
+
 def population_by_release(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (2018, 2019, 2020)) -> DataFrame:
     """Each area's total population per earlier release and in the current sheet.
 
