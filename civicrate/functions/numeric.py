@@ -41,6 +41,11 @@ def row_argmax(names: Sequence[str], top: Column, default: str) -> Column:
     return F.coalesce(*[F.when(F.col(n) == top, F.lit(n)) for n in names], F.lit(default))
 
 
+def label_flag(col: Column | str, label: str) -> Column:
+    """Whether the value equals ``label`` (e.g. the largest group is White)."""
+    return _c(col) == F.lit(label)
+
+
 def flag_to_int(col: Column | str) -> Column:
     """1 when the value reads as true, 0 for false, NULL or anything else."""
     return F.when(_c(col).try_cast("boolean"), F.lit(1)).otherwise(F.lit(0))
