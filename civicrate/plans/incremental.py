@@ -107,10 +107,18 @@ def upsert_by_id(spark: SparkSession, raw: DataFrame, state_dir: str, files_per_
     columns = (*presets.INGESTED_FIELDS, *cleaning.LINEAGE)
 
     def merge(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-        accepted = cleaning.ingest_complaints(new_rows, keep=cleaning.LINEAGE).filter(F.col("id").isNotNull())
-        both = accepted.select(*columns) if current is None else current.select(*columns).unionByName(
-            accepted.select(*columns))
-        return latest_versions(both)
+        accepted = (cleaning.ingest_complaints(new_rows, keep=cleaning.LINEAGE)
+                    .filter(F.col("id").isNotNull()).select(*columns))
+        if current is None:
+            return latest_versions(accepted)
+        # Only ids in the new files can change: the rest of the table is
+        # carried over as it is, and the versions are compared for the
+        # touched ids alone.
+        new_ids = accepted.select("id").distinct()
+        current = current.select(*columns)
+        untouched = current.join(new_ids, "id", "left_anti")
+        touched = current.join(new_ids, "id", "left_semi").unionByName(accepted)
+        return untouched.unionByName(latest_versions(touched))
 
     return apply_files(spark, raw, state_dir, merge, files_per_merge)
 
