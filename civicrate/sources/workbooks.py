@@ -127,9 +127,25 @@ def _typed(value, spark_type: T.DataType):
 def _decoder(sheet: str, schema: T.StructType, header: Sequence[str] | None):
     names = [f.name for f in schema.fields]
 
+    def frame(path: str, rows: list[list]) -> pd.DataFrame:
+        head = [h if isinstance(h, str) else None for h in rows[0]]
+        index = {h: i for i, h in enumerate(head) if h is not None}
+        out = []
+        for r in rows[1:]:
+            rec = {"path": path}
+            for f in schema.fields:
+                i = index.get(f.name)
+                rec[f.name] = _typed(r[i] if i is not None and i < len(r) else None, f.dataType)
+            out.append(rec)
+        result = pd.DataFrame(out, columns=["path", *names])
+        for f in schema.fields:
+            if not isinstance(f.dataType, T.StringType):
+                result[f.name] = result[f.name].astype("Int64")
+        return result
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One output frame per workbook, so memory follows the largest sheet.
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
                 rows = sheet_rows(bytes(content), sheet)
                 if not rows:
@@ -137,18 +153,7 @@ def _decoder(sheet: str, schema: T.StructType, header: Sequence[str] | None):
                 head = [h if isinstance(h, str) else None for h in rows[0]]
                 if header is not None and head != list(header):
                     continue
-                index = {h: i for i, h in enumerate(head) if h is not None}
-                for r in rows[1:]:
-                    rec = {"path": path}
-                    for f in schema.fields:
-                        i = index.get(f.name)
-                        rec[f.name] = _typed(r[i] if i is not None and i < len(r) else None, f.dataType)
-                    out.append(rec)
-            frame = pd.DataFrame(out, columns=["path", *names])
-            for f in schema.fields:
-                if not isinstance(f.dataType, T.StringType):
-                    frame[f.name] = frame[f.name].astype("Int64")
-            yield frame
+                yield frame(path, rows)
 
     return decode
 
