@@ -143,27 +143,27 @@ def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net coefficients with the original ten-iteration limit."""
-    features = area_rates(spark, data_dir)
+    features = area_rates_frame(spark, data_dir)
     model = modeling.fit_elastic_net(features)
     return modeling.coefficient_table(model)
 
 
 def rate_regression_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net coefficients fitted to convergence, published as a table."""
-    features = area_rates(spark, data_dir)
+    features = area_rates_frame(spark, data_dir)
     model = modeling.fit_elastic_net(features, **CONVERGED)
     return publish_new(spark, modeling.coefficient_table(model), "coefficients")
 
 
 def rate_regression_single(spark: SparkSession, data_dir: str, feature: str = "White") -> DataFrame:
     """Closed-form one-feature elastic-net fit, an independent check of the iterative fit."""
-    out = modeling.single_feature_fit(area_rates(spark, data_dir), feature)
+    out = modeling.single_feature_fit(area_rates_frame(spark, data_dir), feature)
     return out.withColumns({c: F.round(c, 10) for c in ("coefficient", "intercept")})
 
 
 def rate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted scaled rate and residual of every complete joined area."""
-    features = area_rates(spark, data_dir)
+    features = area_rates_frame(spark, data_dir)
     model = modeling.fit_elastic_net(features, **CONVERGED)
     return modeling.predictions(model, features)
 
