@@ -36,13 +36,9 @@ def is_blank(col: Column | str) -> Column:
 
 
 def blank_to_null(col: Column | str) -> Column:
-    """NULL for NULL or empty text, the value otherwise.
-
-    ``nullif`` evaluates its argument once; a CASE WHEN repeating the
-    argument in its condition and its result measured about three times
-    slower when the argument is a trim.
-    """
-    return F.nullif(_c(col), F.lit(""))
+    """NULL for NULL or empty text, the value otherwise."""
+    c = _c(col)
+    return F.when(c != "", c)
 
 
 def clean_field(col: Column | str) -> Column:
