@@ -1,0 +1,35 @@
+"""Connected components of a graph whose links never leave the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civicrate.plans.workspace import publish_new
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) for every node of ``links`` (a, b).
+
+    Alternates two steps until the links stop changing: each node's larger
+    neighbours are linked to its smallest neighbour, then its smaller ones
+    are. The number of rounds grows with the logarithm of the graph's size.
+    Each round is written to the shared checkpoint folder. Links from a node
+    to itself are ignored.
+    """
+    spark = links.sparkSession
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    state = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        stars = publish_new(spark, small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            break
+        state = now
+    centres = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
