@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicrate.llm import decontaminate, simhash, tokencount
+from civicrate.llm import decontaminate, language, lattice, simhash, tokencount
 from civicrate.sources.tables import read_table
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is kept out of training: one in ``folds`` by a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == 2
+
+
+def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its log10 probability under the subword lattice model and the word baseline."""
+    return lattice.score_documents(read_table(spark, data_dir, "documents"), ~held_out(7))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: the language identified from its text, and how sure that is."""
+    documents = read_table(spark, data_dir, "documents")
+    found = language.identify(documents, F.col("text"), documents.where(~held_out(4)))
+    return documents.select("doc_id", held_out(4).alias("held_out"), found.alias("found")) \
+        .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its words, those inside benchmark passages, and which items these come from."""
     found = decontaminate.find_benchmark_passages(

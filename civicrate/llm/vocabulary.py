@@ -1,6 +1,6 @@
 """The word pieces of a published tokenizer, as bytes.
 
-Pieces that open a word begin with ``WORD_START``. Every single byte is a piece
+Pieces that open a word begin with ``WORD_START``, a byte that no word holds. Every single byte is a piece
 too, so each text can be cut into pieces. The files hold a fixed, small
 inventory (tens of thousands of pieces), which bounds what jobs broadcast.
 """
@@ -11,7 +11,8 @@ import os
 
 from sentencepiece import SentencePieceProcessor
 
-WORD_START = "▁".encode()
+WORD_START = b" "
+WORD_START_IN_FILE = "▁"
 DEFAULT_FILE = "piece_bpe_32k.model"
 
 
@@ -24,7 +25,7 @@ def read_pieces(path: str | None = None) -> dict[bytes, float]:
     """Each piece with its published score; single bytes that have no piece of their own get the lowest."""
     model = SentencePieceProcessor(model_file=path or default_path())
     pieces = {
-        model.id_to_piece(i).encode(): model.get_score(i)
+        model.id_to_piece(i).replace(WORD_START_IN_FILE, " ").encode(): model.get_score(i)
         for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
     }
