@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicrate.llm import decontaminate, language, lattice, simhash, tokencount
+from civicrate.llm import decontaminate, language, lattice, mixing, neighbours, simhash, templates, tokencount
 from civicrate.sources.tables import read_table
 
 
@@ -19,6 +19,17 @@ def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lattice.score_documents(read_table(spark, data_dir, "documents"), ~held_out(7))
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without lines whose template an earlier document has, and how many were dropped."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return templates.drop_recurring_lines(documents)
+
+
+def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in an order that interleaves the sources at their target weights."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: the language identified from its text, and how sure that is."""
     documents = read_table(spark, data_dir, "documents")
@@ -49,3 +60,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     grouped = simhash.group_near_duplicates(read_table(spark, data_dir, "documents"))
     return grouped.select("doc_id", simhash.as_hex(F.col("print")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(vectors, F.col("id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
