@@ -75,23 +75,23 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     slots = schedule(whole_weights(share))
     lanes = spark.createDataFrame(
         [(lane or "", lane is OTHERS, math.ceil(largest[lane] / BUCKET_DOCUMENTS), own) for lane, own in slots.items()],
-        "_lane string, _others boolean, _buckets int, _slots array<int>")
+        "lane string, others boolean, buckets int, slots array<int>")
     named = [lane for lane in largest if lane is not OTHERS]
     others_lane = ~source.isin(named) if named else F.lit(True)
     draw = F.pmod(F.xxhash64(F.lit("order"), "doc_id"), F.lit(1 << 40))
-    dealt = documents.withColumns({"_source": F.when(others_lane, "").otherwise(source), "_rest": others_lane}) \
-        .join(F.broadcast(lanes), (F.col("_source") == F.col("_lane")) & (F.col("_rest") == F.col("_others"))) \
-        .withColumn("_draw", draw) \
-        .withColumn("_bucket", F.floor(F.col("_draw") * F.col("_buckets") / (1 << 40)))
-    bucket = ["_lane", "_others", "_bucket"]
-    before = Window.partitionBy("_lane", "_others").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy(*bucket).agg(F.count("*").alias("_n")) \
-        .select(*bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    place = F.row_number().over(Window.partitionBy(*bucket).orderBy("_draw", "doc_id")) - 1
-    ranked = dealt.withColumn("_place", place).join(starts, bucket) \
-        .withColumn("_rank", F.col("_start") + F.col("_place"))
-    block = F.floor(F.col("_rank") / BLOCK_DOCUMENTS)
-    turns = F.size("_slots")
-    slot = F.floor(block / turns) * PERIOD + F.get("_slots", (block % turns).cast("int"))
-    ordered = ranked.withColumn(output, (slot * BLOCK_DOCUMENTS + F.col("_rank") % BLOCK_DOCUMENTS).cast("bigint"))
-    return ordered.select(*documents.columns, output)
+    whole = documents.select(
+        F.struct("*").alias("row"), draw.alias("draw"), others_lane.alias("rest"),
+        F.when(others_lane, "").otherwise(source).alias("name"))
+    dealt = whole.join(F.broadcast(lanes), (F.col("name") == F.col("lane")) & (F.col("rest") == F.col("others"))) \
+        .withColumn("bucket", F.floor(F.col("draw") * F.col("buckets") / (1 << 40)))
+    bucket = ["lane", "others", "bucket"]
+    before = Window.partitionBy("lane", "others").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(*bucket).agg(F.count("*").alias("n")) \
+        .select(*bucket, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(*bucket).orderBy("draw", "row.doc_id")) - 1
+    ranked = dealt.withColumn("place", place).join(starts, bucket).withColumn("rank", F.col("start") + F.col("place"))
+    block = F.floor(F.col("rank") / BLOCK_DOCUMENTS)
+    turns = F.size("slots")
+    slot = F.floor(block / turns) * PERIOD + F.get("slots", (block % turns).cast("int"))
+    position = (slot * BLOCK_DOCUMENTS + F.col("rank") % BLOCK_DOCUMENTS).cast("bigint")
+    return ranked.select(*(F.col("row")[c].alias(c) for c in documents.columns if c != output), position.alias(output))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicrate.llm import decontaminate, language, lattice, mixing, neighbours, simhash, templates, tokencount
+from civicrate.llm import (
+    decontaminate, identifiers, language, lattice, mixing, neighbours, simhash, templates, tokencount,
+)
 from civicrate.sources.tables import read_table
 
 
@@ -56,6 +58,21 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "counts.n_words", "counts.n_pieces")
 
 
+def personal_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: identifiers by kind, and the places of those found by form and of all."""
+    found = identifiers.find_identifiers(read_table(spark, data_dir, "documents"))
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+              for kind in (*identifiers.KINDS, identifiers.OTHER)]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["after"])), ",")
+
+    by_form = F.filter("found", lambda s: s["kind"] != identifiers.OTHER)
+    return found.select("doc_id", *counts, F.sha2(listed(by_form), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: its SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     grouped = simhash.group_near_duplicates(read_table(spark, data_dir, "documents"))
