@@ -6,9 +6,9 @@ code generation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 (control characters and the plain space),
@@ -31,19 +31,21 @@ def trim_control(col: Column | str) -> Column:
 
 
 def is_blank(col: Column | str) -> Column:
-    """True for NULL, empty or all-control text (U+0000..U+0020 only)."""
-    return F.coalesce(trim_control(col) == F.lit(""), F.lit(True))
+    """True for NULL, empty or all-control text (U+0000..U+0020 only).
 
-
-def blank_to_null(col: Column | str) -> Column:
-    """NULL for NULL or empty text, the value otherwise."""
+    Only text that starts in that range is looked at as a whole.
+    """
     c = _c(col)
-    return F.when(c != "", c)
+    return F.when(F.substring(c, 1, 1) <= " ", F.btrim(c, F.lit(CONTROL_CHARS)) == "").otherwise(c.isNull())
+
 
+def clean_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The fields trimmed, with blanks as NULL.
 
-def clean_field(col: Column | str) -> Column:
-    """Trimmed field with blanks as NULL."""
-    return blank_to_null(trim_control(col))
+    Blanks are replaced in a step of their own, so that each trim runs once.
+    """
+    trimmed = df.withColumns({f: trim_control(f) for f in fields})
+    return trimmed.withColumns({f: F.when(F.col(f) != "", F.col(f)) for f in fields})
 
 
 def strip_parens(col: Column | str) -> Column:
@@ -56,10 +58,5 @@ def census_name_key(col: Column | str) -> Column:
     return strip_parens(F.upper(_c(col)))
 
 
-def join_fields(cols: Iterable[Column | str], sep: str = ",") -> Column:
-    """Join fields with a separator, NULL as empty text, unquoted."""
-    return F.concat_ws(sep, *[F.coalesce(_c(c), F.lit("")) for c in cols])
-
-
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicrate import presets
 from civicrate.functions.dates import parse_received, split_datetime
-from civicrate.functions.text import clean_field, is_blank, trim_control
+from civicrate.functions.text import clean_fields, is_blank
 
 LINEAGE = ("source_file", "line_number")
 
@@ -30,9 +30,9 @@ def name_columns(df: DataFrame, names: Sequence[str] = presets.INGESTED_FIELDS)
 
 
 def header_line(fields: Sequence[str] = presets.RAW_FIELDS) -> Column:
-    """True for a header line: every field, trimmed, equals its column name."""
+    """True for a header line: every field equals its column name."""
     return F.coalesce(
-        reduce(lambda a, b: a & b, [trim_control(f) == F.lit(f) for f in fields]),
+        reduce(lambda a, b: a & b, [F.col(f) == f for f in fields]),
         F.lit(False),
     )
 
@@ -41,29 +41,22 @@ def drop_header_lines(raw: DataFrame, fields: Sequence[str] = presets.RAW_FIELDS
     return raw.filter(~header_line(fields))
 
 
-def trim_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Trim U+0000..U+0020 from both ends of each field; blanks become NULL."""
-    return df.withColumns({f: clean_field(f) for f in fields})
-
-
-def blank_mask(fields: Sequence[str]) -> Column:
-    """Integer with one bit per field, set when the raw field is blank; the first field is the highest bit."""
-    n = len(fields)
-    terms = [F.when(is_blank(f), F.lit(1 << (n - i))).otherwise(F.lit(0)) for i, f in enumerate(fields, 1)]
-    return sum(terms[1:], terms[0])
-
-
 def complete(fields: Sequence[str], allow_trailing: bool = True) -> Column:
-    """Completeness rule over raw fields: each field's blank test is evaluated once.
+    """Whether the raw fields hold no blank, or with ``allow_trailing`` none before a filled one.
 
-    With ``allow_trailing`` a record passes when its blank fields are all at
-    the end — the blank bits form a run of low bits, so mask + 1 is a power
-    of two; otherwise it passes only with no blank at all.
+    The fields are walked as an array, which keeps the generated code small
+    enough for the JVM to compile.
     """
-    mask = blank_mask(fields)
+    values = F.array(*fields)
     if not allow_trailing:
-        return mask == 0
-    return F.bit_count(mask + 1) == 1
+        return ~F.exists(values, is_blank)
+    blank_seen, filled_after_blank = F.lit(1), F.lit(2)
+
+    def step(state: Column, value: Column) -> Column:
+        return (F.when(is_blank(value), F.greatest(state, blank_seen))
+                .when(state > 0, filled_after_blank).otherwise(state))
+
+    return F.aggregate(values, F.lit(0), step) < filled_after_blank
 
 
 def first_blank_field(fields: Sequence[str]) -> Column:
@@ -86,16 +79,15 @@ def ingest_complaints(raw: DataFrame, allow_trailing: bool = True,
     ``source_file`` and ``line_number``) to carry through unchanged.
     """
     kept = _data_lines(raw).filter(complete(presets.CHECKED_FIELDS, allow_trailing))
-    return trim_fields(kept.select(*presets.INGESTED_FIELDS, *keep), presets.INGESTED_FIELDS)
+    return clean_fields(kept.select(*presets.INGESTED_FIELDS, *keep), presets.INGESTED_FIELDS)
 
 
 def quarantine_incomplete(raw: DataFrame, allow_trailing: bool = True) -> DataFrame:
     """The non-header rows that ingestion rejects, with the first blank field."""
     rejected = _data_lines(raw).filter(~complete(presets.CHECKED_FIELDS, allow_trailing))
-    return rejected.select(
-        "source_file", "line_number", clean_field("id").alias("id"),
-        first_blank_field(presets.CHECKED_FIELDS).alias("first_blank_field"),
-    )
+    named = rejected.select(
+        "source_file", "line_number", "id", first_blank_field(presets.CHECKED_FIELDS).alias("first_blank_field"))
+    return clean_fields(named, ["id"])
 
 
 def uppercase_fields(df: DataFrame, fields: Sequence[str] = presets.UPPERCASED_FIELDS) -> DataFrame:
@@ -121,17 +113,6 @@ def normalize_complaints(ingested: DataFrame, keep: Sequence[str] = ()) -> DataF
     )
 
 
-def attach_date_parts_by_id(upper_ingested: DataFrame) -> DataFrame:
-    """The original inner self-join on id that attaches date parts.
-
-    An id on k rows yields k * k rows and a NULL id none. Kept for fidelity
-    with the original figures; normal counting uses ``normalize_complaints``.
-    """
-    parts = split_datetime("date_received")
-    derived = upper_ingested.select("id", *[parts[p].alias(p) for p in presets.DATE_PARTS])
-    return upper_ingested.join(derived, ["id"], "inner")
-
-
 def with_receipt_time(normalized: DataFrame) -> DataFrame:
     """id, NTA, complaint_type and date_received plus the parsed receipt time."""
     return normalized.select(
@@ -140,12 +121,9 @@ def with_receipt_time(normalized: DataFrame) -> DataFrame:
     )
 
 
-def dedup_exact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per (source_file, line_number); copies of a line are identical.
+def dedup_exact(raw: DataFrame, columns: Sequence[str] = (*LINEAGE, *presets.RAW_FIELDS)) -> DataFrame:
+    """One row per landed line, with ``columns``, which name its file and number.
 
-    ``dropDuplicates`` on the line key plans as an aggregate with a partial
-    (map-side) step, so a line loaded many times is collapsed before the
-    shuffle.
+    Copies of a line are identical, so distinct rows are distinct lines.
     """
-    out = raw.dropDuplicates(list(LINEAGE))
-    return out.select(*columns) if columns else out
+    return raw.select(*columns).distinct()

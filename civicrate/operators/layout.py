@@ -18,9 +18,29 @@ def cluster_by_key(df: DataFrame, key: str, n_files: int) -> DataFrame:
     return df.repartition(n_files, F.col(key)).sortWithinPartitions(F.col(key))
 
 
-def write_clustered(df: DataFrame, path: str, key: str, n_files: int, mode: str = "errorifexists") -> None:
-    """Write ``n_files`` Parquet part files clustered and sorted by ``key``."""
-    cluster_by_key(df, key, n_files).write.mode(mode).parquet(path)
+def write_clustered(df: DataFrame, path: str, key: str, n_files: int, mode: str = "errorifexists",
+                    by_range: bool = False) -> None:
+    """Write ``n_files`` Parquet part files clustered and sorted by ``key``.
+
+    With ``by_range`` each file holds a key range of its own, so a reader of few keys can leave most files unread.
+    """
+    clustered = df.repartitionByRange(n_files, key).sortWithinPartitions(key) if by_range else cluster_by_key(df, key, n_files)
+    clustered.write.mode(mode).parquet(path)
+
+
+def look_up(clustered: DataFrame, key: str, wanted: DataFrame, most_values: int = 1_000) -> DataFrame:
+    """Rows of files sorted by ``key`` whose key is in ``wanted``.
+
+    The scan gets the range of the wanted keys as a filter, and the keys
+    themselves if there are at most ``most_values``. By these, Parquet statistics
+    rule out files and row groups. A semi-join then keeps exactly the wanted rows.
+    """
+    keys = wanted.select(key).where(F.col(key).isNotNull()).distinct()
+    low, high, n = keys.agg(F.min(key), F.max(key), F.count("*")).first()
+    near = clustered.where(F.col(key).between(low, high))
+    if n <= most_values:
+        near = near.where(F.col(key).isin([r[0] for r in keys.collect()]))
+    return near.join(keys, key, "left_semi").select(*clustered.columns)
 
 
 def read_with_positions(spark, path: str) -> DataFrame:

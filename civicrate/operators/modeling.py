@@ -100,6 +100,45 @@ def predictions(model: PipelineModel, rates: DataFrame, features: Sequence[str]
                          F.col("prediction"), (F.col("_y") - F.col("prediction")).alias("residual"))
 
 
+def held_out_errors(rates: DataFrame, group: str, features: Sequence[str] = FEATURES, label: str = LABEL,
+                    **params) -> DataFrame:
+    """For each value of ``group``: the fit's error on its rows when fitted on all others.
+
+    ``baseline_rmse`` is the error of guessing the others' mean label. Both are
+    NULL when fewer than two rows are left to fit on or their label is constant.
+    """
+    rows = complete_rows(rates, features, label).where(F.col(group).isNotNull())
+    found = []
+    for value, in rows.select(group).distinct().orderBy(group).collect():
+        others, own = rows.where(F.col(group) != value), rows.where(F.col(group) == value)
+        n, mean, spread = others.agg(F.count("*"), F.avg("_y"), F.stddev_pop("_y")).first()
+        size = own.count()
+        errors = (None, None)
+        if n > 1 and spread > 0:
+            model = elastic_net_pipeline(features, **params).fit(others)
+            errors = model.transform(own).agg(
+                F.sqrt(F.avg((F.col("_y") - F.col("prediction")) ** 2)), F.sqrt(F.avg((F.col("_y") - mean) ** 2))).first()
+        found.append((value, n, size, *errors))
+    return rates.sparkSession.createDataFrame(
+        found, f"{group} string, fit_areas bigint, test_areas bigint, rmse double, baseline_rmse double")
+
+
+def correlations(rates: DataFrame, measures: Sequence[str], factors: Sequence[str]) -> DataFrame:
+    """Pearson's coefficient of every measure with every factor, over the rows that have both.
+
+    One aggregation finds all of them. NULL with fewer than two rows or a constant side.
+    """
+    pairs = [(m, f) for m in measures for f in factors]
+    found = []
+    for m, f in pairs:
+        x, y = F.col(m).cast("double"), F.col(f).cast("double")
+        both = x.isNotNull() & y.isNotNull()
+        varied = (F.min(F.when(both, x)) < F.max(F.when(both, x))) & (F.min(F.when(both, y)) < F.max(F.when(both, y)))
+        found.append(F.struct(F.lit(m).alias("rate"), F.lit(f).alias("factor"), F.count_if(both).alias("areas"),
+                              F.when(varied, F.corr(x, y)).alias("correlation")))
+    return rates.agg(F.array(*found).alias("all")).select(F.inline("all"))
+
+
 def single_feature_fit(rates: DataFrame, feature: str = "White", label: str = LABEL,
                        reg_param: float = presets.REG_PARAM,
                        elastic_net_param: float = presets.ELASTIC_NET_PARAM) -> DataFrame:

@@ -2,25 +2,20 @@
 
 * Distinct complaint numbers per area: HyperLogLog++
   (``approx_count_distinct``), merged map-side like any aggregate.
-* Heavy areas: Misra–Gries summaries, one per task, merged by a plain sum.
-  Each task keeps at most k counters (k = ceil(1/eps)); its counts
-  undercount by at most n_task / (k + 1), so the merged counts undercount by
-  less than eps * N and the output size per task is bounded by k whatever
-  the number of areas.
+* Heavy areas: Spark's frequent-items sketch (``approx_top_k``). With m items
+  tracked, a count is off by at most 3.5 / m of all rows.
 * Quantiles of area rates: Greenwald–Khanna style ``percentile_approx`` per
   group, with a grand total from ``rollup``.
-* Sampling: an independent Bernoulli draw per row from a seeded generator.
+* Sampling: an independent draw per row from a seeded hash of the line it came from.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_by_key(df: DataFrame, key: str, col: str, rsd: float = 0.02) -> DataFrame:
@@ -31,45 +26,19 @@ def approx_distinct_by_key(df: DataFrame, key: str, col: str, rsd: float = 0.02)
     )
 
 
-def _misra_gries(key: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            for value, count in batch[key].value_counts(dropna=False).items():
-                value = None if isinstance(value, float) and math.isnan(value) else value
-                counters[value] = counters.get(value, 0) + int(count)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        rows = [(False, v, c) for v, c in counters.items()] + [(True, None, seen)]
-        yield pd.DataFrame(rows, columns=["_total", key, "_count"])
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Keys holding at least ``phi`` of all rows, with counts undercounted by less than ``eps * N``.
+    """Keys holding at least ``phi`` of all rows, with counts that are off by less than ``eps`` of them.
 
     Every key with at least phi * N rows is returned and none with fewer
     than (phi - eps) * N. NULL is a key like any other.
     """
-    k = math.ceil(1 / eps)
-    key_type = df.schema[key].dataType
-    schema = T.StructType([
-        T.StructField("_total", T.BooleanType()), T.StructField(key, key_type), T.StructField("_count", T.LongType()),
-    ])
-    summaries = df.select(key).mapInPandas(_misra_gries(key, k), schema)
-    # The split below filters an aggregate output (not a grouping key), so the
-    # filter is not pushed under the aggregate and both branches share one
-    # exchange: the data is read and summarized once.
-    merged = summaries.groupBy("_total", key).agg(
-        F.sum("_count").alias("_count"), F.max("_total").alias("_is_total"))
-    total = merged.filter(F.col("_is_total")).select(F.col("_count").alias("_n"))
-    candidates = merged.filter(~F.col("_is_total")).crossJoin(F.broadcast(total))
-    return candidates.filter(F.col("_count") >= F.lit(phi - eps) * F.col("_n")).select(
-        key, F.col("_count").alias("approx_rows"), (F.col("_count") / F.col("_n")).alias("share"))
+    tracked = 1 << math.ceil(math.log2(2 * 3.5 / eps))
+    k = math.ceil(1 / (phi - eps)) + 1
+    found = df.agg(F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("top"), F.count("*").alias("n"))
+    return found.select("n", F.explode("top").alias("t")) \
+        .where(F.col("t.count") >= (phi - eps / 2) * F.col("n")) \
+        .select(F.col("t.item").alias(key), F.col("t.count").alias("approx_rows"),
+                (F.col("t.count") / F.col("n")).alias("share"))
 
 
 def grouped_quantiles(df: DataFrame, key: str, col: str, qs: Sequence[float] = (0.1, 0.25, 0.5, 0.75, 0.9),
@@ -87,20 +56,21 @@ def grouped_quantiles(df: DataFrame, key: str, col: str, qs: Sequence[float] = (
     return agg.select(key, F.explode(pairs).alias("p"), "rows").select(key, "p.q", "p.value", "rows")
 
 
-def bernoulli_sample(df: DataFrame, fraction: float | Column, seed: int) -> DataFrame:
+def bernoulli_sample(df: DataFrame, fraction: float | Column, seed: int, line: Sequence[str]) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (a number or a per-row column).
 
-    The draw comes from Spark's seeded per-partition generator, so the same
-    input files and seed give the same rows.
+    The draw is a hash of the seed and the ``line`` columns, which tell rows
+    apart, so the same rows are kept however they are split over tasks.
     """
-    p = fraction if isinstance(fraction, Column) else F.lit(float(fraction))
-    return df.filter(F.rand(seed) < p)
+    steps = 1 << 53
+    draw = F.pmod(F.xxhash64(F.lit(seed), *line), F.lit(steps)) / steps
+    return df.filter(draw < (fraction if isinstance(fraction, Column) else F.lit(float(fraction))))
 
 
-def stratified_sample(df: DataFrame, key: str, fraction: float, seed: int,
+def stratified_sample(df: DataFrame, key: str, fraction: float, seed: int, line: Sequence[str],
                       fractions: Mapping[str, float] | None = None) -> DataFrame:
     """Bernoulli sample within each value of ``key``, at ``fraction`` unless ``fractions`` names another rate."""
     rate: Column = F.lit(float(fraction))
     for value, f in (fractions or {}).items():
         rate = F.when(F.col(key) == F.lit(value), F.lit(float(f))).otherwise(rate)
-    return bernoulli_sample(df, rate, seed)
+    return bernoulli_sample(df, rate, seed, line)

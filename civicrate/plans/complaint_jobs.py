@@ -1,14 +1,16 @@
 """Jobs over the raw complaint export, each taking (spark, data_dir).
 
 ``data_dir`` is a folder of landed tables (see ``civicrate.sources.tables``).
-Jobs whose output is a published table write it to a fresh folder under the
-checkpoint folder and return it read back.
+Jobs whose output is a published table write it to a fresh shared folder and
+return it read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civicrate.functions.dates import parse_received
 from civicrate.operators import cleaning, counts
 from civicrate.plans import incremental
 from civicrate.plans.workspace import new_folder, publish_new
@@ -107,17 +109,30 @@ def top_areas_by_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.top_areas(counts.complaints_by_area(normalized(spark, data_dir)), 20)
 
 
+def latest_complaints(spark: SparkSession, data_dir: str, state_dir: str | None = None, parts: int = 2) -> DataFrame:
+    """All columns of the latest exported version of each complaint."""
+    state = state_dir or new_folder(spark, "complaints_by_id")
+    return incremental.upsert_by_id(spark, read_complaints(spark, data_dir), state, parts)
+
+
 def upsert_complaints_by_id(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                            files_per_merge: int | None = None) -> DataFrame:
+                            parts: int = 2) -> DataFrame:
     """Current table of the latest exported version of each complaint."""
-    state = state_dir or new_folder(spark, "complaints_by_id")
-    table = incremental.upsert_by_id(spark, read_complaints(spark, data_dir), state, files_per_merge)
-    return table.select("id", "complaint_type", "complaint_descriptor", "date_received", "NTA",
-                        "source_file", "line_number")
+    return latest_complaints(spark, data_dir, state_dir, parts).select(
+        "id", "complaint_type", "complaint_descriptor", "date_received", "NTA", "source_file", "line_number")
 
 
 def merge_area_counts_by_file(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                              files_per_merge: int | None = None) -> DataFrame:
+                              parts: int = 2) -> DataFrame:
     """Per-area counts maintained file by file, each file applied once."""
     state = state_dir or new_folder(spark, "area_counts_by_file")
-    return incremental.merge_counts_by_file(spark, read_complaints(spark, data_dir), state, files_per_merge)
+    return incremental.merge_counts_by_file(spark, read_complaints(spark, data_dir), state, parts)
+
+
+def repeat_complaint_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings with several complaints: how many, of how many kinds, and over what period."""
+    latest = latest_complaints(spark, data_dir, parts=1)
+    received = parse_received("date_received").cast("date")
+    return latest.where("BIN is not null").groupBy("BIN").agg(
+        F.count("*").alias("complaints"), F.count_distinct(F.upper("complaint_type")).alias("complaint_types"),
+        F.min(received).alias("first_received"), F.max(received).alias("last_received")).where("complaints > 1")

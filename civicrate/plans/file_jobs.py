@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civicrate import presets
 from civicrate.functions.numeric import ratio
 from civicrate.operators import census, cleaning, counts, layout, rates
-from civicrate.plans.complaint_jobs import ingested, normalized
+from civicrate.plans.complaint_jobs import ingested, latest_complaints, normalized
 from civicrate.plans.workspace import new_folder, publish_new
 from civicrate.sources import csv, lines, workbooks
 from civicrate.sources.tables import read_census, read_complaint_lines, read_workbooks
@@ -17,9 +17,13 @@ from civicrate.sources.tables import read_census, read_complaint_lines, read_wor
 DEFAULT_CLUSTER_FILES = 8
 
 
-def write_ingested_csv(spark: SparkSession, data_dir: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ingested records as headerless CSV part files and read them back."""
-    path = new_folder(spark, "ingested_csv")
+def write_ingested_csv(spark: SparkSession, data_dir: str, path: str | None = None,
+                       mode: str = "errorifexists") -> DataFrame:
+    """Write ingested records as headerless CSV part files at ``path`` (a new folder by default) and read them back.
+
+    An existing folder is refused unless ``mode`` is ``overwrite``.
+    """
+    path = path or new_folder(spark, "ingested_csv")
     csv.write_csv_parts(ingested(spark, data_dir), path, mode)
     return csv.read_csv(spark, path, csv.INGESTED_SCHEMA)
 
@@ -39,36 +43,74 @@ def cluster_ingested_by_id(spark: SparkSession, data_dir: str, n_files: int = DE
         "id", "NTA", "complaint_type", "date_received", "file_name", "row_in_file")
 
 
-def export_area_counts_csv(spark: SparkSession, data_dir: str, mode: str = "errorifexists") -> DataFrame:
-    """Publish per-area counts as one CSV file with a header row, read back."""
-    path = new_folder(spark, "complaints_by_area_csv")
+def export_area_counts_csv(spark: SparkSession, data_dir: str, path: str | None = None,
+                           mode: str = "errorifexists") -> DataFrame:
+    """Publish per-area counts as one CSV file with a header row at ``path``, read back.
+
+    An existing folder is refused unless ``mode`` is ``overwrite``.
+    """
+    path = path or new_folder(spark, "complaints_by_area_csv")
     csv.write_single_csv(counts.complaints_by_area(normalized(spark, data_dir)), path, mode)
     return csv.read_csv(spark, path, csv.COUNTS_SCHEMA, header=True)
 
 
+def tokenized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy feed's lines cut into fields, once, and written for all that reads them."""
+    return publish_new(spark, lines.tokenize(read_complaint_lines(spark, data_dir)), "tokenized_complaint_lines")
+
+
 def parse_complaint_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the legacy feed; good lines are published, malformed ones quarantined."""
-    feed = read_complaint_lines(spark, data_dir)
-    publish_new(spark, lines.malformed_lines(feed), "malformed_complaint_lines")
-    return publish_new(spark, lines.parse_lines(feed), "parsed_complaint_lines")
+    tokenized = tokenized_lines(spark, data_dir)
+    publish_new(spark, lines.malformed(tokenized), "malformed_complaint_lines")
+    return publish_new(spark, lines.parsed(tokenized), "parsed_complaint_lines")
 
 
 def malformed_complaint_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy-feed lines that cannot be parsed into exactly 19 fields."""
-    return lines.malformed_lines(read_complaint_lines(spark, data_dir))
+    return lines.malformed(tokenized_lines(spark, data_dir))
 
 
 def ingest_complaint_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingestion rules applied to the parsed legacy feed, published.
 
     The parsed records are published first and ingestion reads them back,
-    which keeps the parse's regular expressions out of ingestion's filter.
+    which keeps their unquoting out of ingestion's filter.
     """
-    parsed = publish_new(spark, lines.parse_lines(read_complaint_lines(spark, data_dir)), "parsed_complaint_lines")
+    parsed = publish_new(spark, lines.parsed(tokenized_lines(spark, data_dir)), "parsed_complaint_lines")
     out = cleaning.ingest_complaints(parsed, keep=cleaning.LINEAGE)
     return publish_new(spark, out.select(*cleaning.LINEAGE, *presets.INGESTED_FIELDS), "ingested_complaint_lines")
 
 
+def merge_complaint_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history of the main export and the legacy feed, with each complaint number once.
+
+    The export's latest version goes before the legacy feed's last line.
+    """
+    columns = (*presets.INGESTED_FIELDS, *cleaning.LINEAGE)
+    legacy = ingest_complaint_lines(spark, data_dir).where("id is not null")
+    last = F.max_by(F.struct(*columns), F.struct(*cleaning.LINEAGE))
+    export = latest_complaints(spark, data_dir, parts=1).select("id", F.struct(*columns).alias("exported"))
+    both = export.join(legacy.groupBy("id").agg(last.alias("older")), "id", "full")
+    merged = both.select(
+        F.coalesce("exported", "older").alias("record"), F.col("exported").isNotNull().alias("in_export"),
+        F.col("older").isNotNull().alias("in_legacy")).select("record.*", "in_export", "in_legacy")
+    return publish_new(spark, merged, "complaint_history")
+
+
+def cluster_ingested_by_id_lookup(spark: SparkSession, data_dir: str, ids: DataFrame | None = None,
+                                  n_files: int = DEFAULT_CLUSTER_FILES) -> DataFrame:
+    """All export records of a set of complaint numbers (column ``id``), from the files clustered by number.
+
+    By default the set is every number of the legacy feed, which finds the
+    complaints that both feeds hold.
+    """
+    path = new_folder(spark, "ingested_by_id")
+    layout.write_clustered(ingested(spark, data_dir), path, "id", n_files, by_range=True)
+    wanted = ids if ids is not None else ingest_complaint_lines(spark, data_dir)
+    return layout.look_up(spark.read.parquet(path), "id", wanted)
+
+
 def read_census_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """DemData rows of every landed workbook, decoded in parallel across files."""
     return workbooks.read_sheets(read_workbooks(spark, data_dir))

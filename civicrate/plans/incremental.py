@@ -3,91 +3,80 @@
 A maintained table lives in a state folder as numbered Parquet versions
 (``table/v=000001`` ...) next to a ledger of applied files (``ledger``,
 one Parquet part per merge). A merge reads the newest version, folds in the
-rows of the pending files, writes the next version and only then appends
-the files to the ledger, which is the commit point: a run that stops before
-that point is redone from the previous version on restart, and a file in
-the ledger is skipped when offered again.
+rows of the files that the ledger lacks, writes the next version and only then
+appends those files to the ledger, which is the commit point: a run that stops
+before that point is redone from the previous version on restart, and a file
+in the ledger is skipped when offered again. The names of the files stay in
+tables; none is fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicrate import presets
 from civicrate.functions.dates import export_date
 from civicrate.operators import cleaning, counts
+from civicrate.plans.workspace import publish, read_if_exists
 
 LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("version", T.IntegerType())])
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.limit(1).collect()
-        return df
-    except AnalysisException:
-        return None
-
-
-def ledger(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The applied-files ledger of a state folder, or None before the first merge."""
-    return _read_or_none(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
-
-
 def current_version(spark: SparkSession, state_dir: str) -> int:
     """The newest committed version number (0 before the first merge)."""
-    log = ledger(spark, state_dir)
-    if log is None:
-        return 0
-    top = log.agg(F.max("version")).first()[0]
-    return int(top or 0)
+    log = read_if_exists(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
+    return (log.agg(F.max("version")).first()[0] or 0) if log is not None else 0
 
 
 def version_path(state_dir: str, version: int) -> str:
     return f"{state_dir}/table/v={version:06d}"
 
 
-def pending_files(spark: SparkSession, rows: DataFrame, state_dir: str) -> list[str]:
-    """Files present in ``rows`` and not yet in the ledger, oldest export first.
+def apply_files(spark: SparkSession, rows: DataFrame, state_dir: str,
+                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
+    """Fold the rows of files not applied yet into the maintained table, as its next version.
 
-    Only the file names come to the driver (one per landed file), ordered
-    by the export date in the name, then by name.
+    ``merge(current, new_rows)`` returns the next version from the current
+    one (None before the first merge) and the new rows. Returns the newest
+    version, or None if there has never been a file.
     """
+    version = current_version(spark, state_dir)
+    current = spark.read.parquet(version_path(state_dir, version)) if version else None
     files = rows.select("source_file").distinct()
-    log = ledger(spark, state_dir)
+    log = read_if_exists(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
     if log is not None:
-        files = files.join(log.select("source_file"), "source_file", "left_anti")
-    ordered = files.orderBy(export_date("source_file"), "source_file")
-    return [r[0] for r in ordered.collect()]
-
+        files = files.join(log, "source_file", "left_anti")
+    pending = publish(files, f"{state_dir}/pending/v={version + 1:06d}", "overwrite")
+    if pending.isEmpty():
+        return current
+    merge(current, rows.join(pending, "source_file", "left_semi")).write.mode("overwrite").parquet(
+        version_path(state_dir, version + 1))
+    pending.select("source_file", F.lit(version + 1).alias("version")).write.mode("append").parquet(f"{state_dir}/ledger")
+    return spark.read.parquet(version_path(state_dir, version + 1))
+
+
+def apply_in_parts(spark: SparkSession, rows: DataFrame, state_dir: str,
+                   merge: Callable[[DataFrame | None, DataFrame], DataFrame], parts: int = 2) -> DataFrame | None:
+    """Apply a backlog of exports from the oldest to the newest in about ``parts`` merges.
+
+    The last merge is offered everything. It takes what is left, such as files
+    without a date in their name, and skips what has been applied.
+    """
+    day = F.unix_date(export_date("source_file"))
+    ends = rows.agg(F.percentile_approx(day, [i / parts for i in range(1, parts)])).first()[0] if parts > 1 else None
+    for end in ends or []:
+        apply_files(spark, rows.where(day <= end), state_dir, merge)
+    return apply_files(spark, rows, state_dir, merge)
 
-def apply_files(spark: SparkSession, rows: DataFrame, state_dir: str,
-                merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                files_per_merge: int | None = None) -> DataFrame | None:
-    """Fold pending files into the maintained table, ``files_per_merge`` files per version.
 
-    ``merge(current, new_rows)`` returns the next version from the current
-    one (None before the first merge) and the rows of the files being
-    applied. Returns the newest version.
-    """
-    pending = pending_files(spark, rows, state_dir)
-    step = files_per_merge or max(1, len(pending))
-    version = current_version(spark, state_dir)
-    for start in range(0, len(pending), step):
-        batch = pending[start:start + step]
-        current = spark.read.parquet(version_path(state_dir, version)) if version else None
-        nxt = merge(current, rows.filter(F.col("source_file").isin(batch)))
-        nxt.write.mode("overwrite").parquet(version_path(state_dir, version + 1))
-        version += 1
-        spark.createDataFrame([(f, version) for f in batch], LEDGER_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(f"{state_dir}/ledger")
-    return spark.read.parquet(version_path(state_dir, version)) if version else None
+def version_order(record: str | None = None) -> Column:
+    """What versions of a record are ordered by: export date, file name and line."""
+    of = F.col(record).getField if record else F.col
+    return F.struct(export_date(of("source_file")), of("source_file"), of("line_number"))
 
 
 def latest_versions(df: DataFrame, key: str = "id") -> DataFrame:
@@ -96,44 +85,36 @@ def latest_versions(df: DataFrame, key: str = "id") -> DataFrame:
     ``max_by`` aggregates partially before the shuffle, so a key with many
     versions reaches its reducer as one candidate per map task.
     """
-    order = F.struct(export_date("source_file").alias("d"), F.col("source_file").alias("f"),
-                     F.col("line_number").alias("l"))
     rec = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(key).agg(F.max_by(rec, order).alias("_r")).select("_r.*")
+    return df.groupBy(key).agg(F.max_by(rec, version_order()).alias("_r")).select("_r.*")
 
 
-def upsert_by_id(spark: SparkSession, raw: DataFrame, state_dir: str, files_per_merge: int | None = None) -> DataFrame:
+def upsert_by_id(spark: SparkSession, raw: DataFrame, state_dir: str, parts: int = 2) -> DataFrame:
     """Keep the latest accepted version of every complaint id, merging export files."""
     columns = (*presets.INGESTED_FIELDS, *cleaning.LINEAGE)
 
     def merge(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-        accepted = (cleaning.ingest_complaints(new_rows, keep=cleaning.LINEAGE)
-                    .filter(F.col("id").isNotNull()).select(*columns))
+        accepted = cleaning.ingest_complaints(new_rows, keep=cleaning.LINEAGE)
+        new = latest_versions(accepted.where("id is not null").select(*columns))
         if current is None:
-            return latest_versions(accepted)
-        # Only ids in the new files can change: the rest of the table is
-        # carried over as it is, and the versions are compared for the
-        # touched ids alone.
-        new_ids = accepted.select("id").distinct()
-        current = current.select(*columns)
-        untouched = current.join(new_ids, "id", "left_anti")
-        touched = current.join(new_ids, "id", "left_semi").unionByName(accepted)
-        return untouched.unionByName(latest_versions(touched))
+            return new
+        held = current.select("id", F.struct(*columns).alias("held"))
+        both = held.join(new.select("id", F.struct(*columns).alias("new")), "id", "full")
+        stays = F.col("new").isNull() | (F.col("held").isNotNull() & (version_order("held") >= version_order("new")))
+        return both.select(F.when(stays, F.col("held")).otherwise(F.col("new")).alias("record")).select("record.*")
 
-    return apply_files(spark, raw, state_dir, merge, files_per_merge)
+    return apply_in_parts(spark, raw, state_dir, merge, parts)
 
 
-def merge_counts_by_file(spark: SparkSession, raw: DataFrame, state_dir: str,
-                         files_per_merge: int | None = None, keys: Sequence[str] = ("NTA",)) -> DataFrame:
+def merge_counts_by_file(spark: SparkSession, raw: DataFrame, state_dir: str, parts: int = 2,
+                         keys: Sequence[str] = ("NTA",)) -> DataFrame:
     """Per-area counts updated by adding each new file's counts, exactly once per file."""
-    value_cols = presets.COUNT_COLUMNS
 
     def merge(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
         fresh = counts.count_categories(
             cleaning.normalize_complaints(cleaning.ingest_complaints(new_rows)), list(keys))
         if current is None:
             return fresh
-        both = current.unionByName(fresh)
-        return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in value_cols])
+        return current.unionByName(fresh).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in presets.COUNT_COLUMNS])
 
-    return apply_files(spark, raw, state_dir, merge, files_per_merge)
+    return apply_in_parts(spark, raw, state_dir, merge, parts)

@@ -9,6 +9,7 @@ from civicrate import presets
 from civicrate.operators import census, cleaning, counts, modeling, rates
 from civicrate.plans.complaint_jobs import ingested, normalized
 from civicrate.plans.workspace import new_folder, publish, publish_new
+from civicrate.sources import csv
 from civicrate.sources.tables import read_census, read_complaints
 
 # Converged fit: enough iterations and a tight tolerance for OWL-QN to reach the optimum.
@@ -101,8 +102,7 @@ def top_areas_by_type_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rates_by_majority_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint rates compared across areas grouped by their largest population group."""
-    out = rates.rates_by_group(area_rates_frame(spark, data_dir))
-    return out.withColumn("mean_rate", F.round("mean_rate", 12))
+    return rates.rates_by_group(area_rates_frame(spark, data_dir))
 
 
 def borough_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +115,34 @@ def area_rates_with_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rates_with_age(area_rates_frame(spark, data_dir), age_profile_frame(spark, data_dir))
 
 
+# Each area's rate over its borough's, and its rank among the borough's areas with a rate.
+AREAS_VS_BOROUGH_SQL = """
+SELECT a.Neighborhood, a.Borough, a.complaints_per_capita,
+       b.complaints_per_capita AS borough_complaints_per_capita,
+       try_divide(a.complaints_per_capita, b.complaints_per_capita) AS ratio,
+       IF(a.complaints_per_capita IS NULL, NULL, CAST(
+           rank() OVER (PARTITION BY a.Borough ORDER BY a.complaints_per_capita DESC NULLS LAST) AS BIGINT)
+       ) AS rank_in_borough
+FROM {area_rates} a LEFT JOIN {borough_rates} b ON a.Borough = b.Borough
+"""
+
+
+def areas_vs_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which areas draw more complaints per resident than their borough as a whole, ranked within it."""
+    by_area = area_rates(spark, data_dir)
+    by_borough = publish_new(spark, rates.borough_rates(by_area), "borough_rates")
+    return spark.sql(AREAS_VS_BOROUGH_SQL, area_rates=by_area, borough_rates=by_borough)
+
+
+def rate_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each complaint rate goes with every population group's share and with age, across areas."""
+    by_area = area_rates(spark, data_dir)
+    ages = rates.rates_with_age(by_area, age_profile_frame(spark, data_dir))
+    with_age = by_area.join(ages.select("Neighborhood", "Borough", "MeanAge", "MedianAge").distinct(),
+                            ["Neighborhood", "Borough"], "left")
+    return modeling.correlations(with_age, presets.RATE_COLUMNS, [*presets.RACE_GROUPS, "MeanAge", "MedianAge"])
+
+
 def unmatched_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area names the name join loses on either side."""
     return rates.unmatched_names(counts.complaints_by_area(normalized(spark, data_dir)),
@@ -155,10 +183,22 @@ def rate_regression_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_new(spark, modeling.coefficient_table(model), "coefficients")
 
 
+def rate_regression_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The converged coefficients, fitted from the rate table as one CSV file read back with inferred types."""
+    path = new_folder(spark, "area_rates_csv")
+    csv.write_single_csv(area_rates_frame(spark, data_dir), path)
+    model = modeling.fit_elastic_net(csv.read_csv_inferred(spark, path), **CONVERGED)
+    return publish_new(spark, modeling.coefficient_table(model), "coefficients")
+
+
+def regression_held_out_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the regression in each borough when fitted on the others, next to guessing their mean."""
+    return modeling.held_out_errors(area_rates(spark, data_dir), "Borough", **CONVERGED)
+
+
 def rate_regression_single(spark: SparkSession, data_dir: str, feature: str = "White") -> DataFrame:
     """Closed-form one-feature elastic-net fit, an independent check of the iterative fit."""
-    out = modeling.single_feature_fit(area_rates_frame(spark, data_dir), feature)
-    return out.withColumns({c: F.round(c, 10) for c in ("coefficient", "intercept")})
+    return modeling.single_feature_fit(area_rates_frame(spark, data_dir), feature)
 
 
 def rate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,43 +1,35 @@
 """Where jobs write their tables.
 
-Jobs write every table they publish into a fresh folder under the cluster's
-shared checkpoint folder (``spark.checkpoint.dir``), and read the result back
-from there, which also cuts the lineage of long plans. On a local master
-with no checkpoint folder set, a new folder under the system's temporary
-directory is taken and registered; on a cluster the setting is required,
-because a machine-local folder would not be visible to other executors.
+Jobs write every table they publish into a fresh folder that all executors
+share, and read the result back from there, which also cuts the lineage of
+long plans. It lies under ``spark.checkpoint.dir``, or, where that is not set,
+under the warehouse (``spark.sql.warehouse.dir``).
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_KEY = "spark.checkpoint.dir"
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a local one if unset."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="run-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+from pyspark.sql import types as T
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path that does not exist yet, under the checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A path that does not exist yet, in storage that all executors share."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published"
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A written table, or None if nothing has been written at ``path``. A damaged one still raises."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def publish(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -3,15 +3,13 @@
 Writers never trim values (Spark's CSV writer trims by default), quote a
 field only when it holds a comma, a double quote or a line break (inner
 quotes doubled), and write NULL as an empty field. Readers use an explicit
-schema so no inference pass runs, and read quoted line breaks.
+schema so no inference pass runs. Records end with a line feed, for writing
+and reading alike, so that carriage returns inside a field stay part of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicrate import presets
@@ -24,10 +22,12 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 _WRITE_OPTIONS = {
-    "sep": ",", "quote": '"', "escape": '"', "nullValue": "",
+    "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+_READ_OPTIONS = {
+    "sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "multiLine": "true", "mode": "PERMISSIVE",
+}
 
 
 def write_csv_parts(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = False) -> None:
@@ -45,12 +45,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
             .option("header", str(header).lower()).csv(path))
 
 
-def read_csv_headerless(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read headerless CSV into named string columns by position."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return read_csv(spark, path, schema)
-
-
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header and inferred number and boolean types (one extra pass)."""
     return spark.read.options(**_READ_OPTIONS).option("header", "true").option("inferSchema", "true").csv(path)
@@ -69,18 +63,8 @@ def compact(spark: SparkSession, src: str, dst: str, n_files: int, schema: T.Str
             mode: str = "errorifexists") -> DataFrame:
     """Merge a folder of CSV part files into exactly ``n_files`` files in a new folder.
 
-    When the source has at least ``n_files`` read partitions they are merged
-    without a shuffle (``coalesce``); otherwise rows are spread evenly
-    (``repartition``). The source folder is only read.
+    The files are read in parallel and their rows spread evenly over the new
+    ones. The source folder is only read.
     """
-    df = read_csv(spark, src, schema)
-    parts = df.rdd.getNumPartitions()
-    merged = df.coalesce(n_files) if parts >= n_files else df.repartition(n_files)
-    write_csv_parts(merged, dst, mode)
+    write_csv_parts(read_csv(spark, src, schema).repartition(n_files), dst, mode)
     return read_csv(spark, dst, schema)
-
-
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """Names of the data files in a written folder (one row per file)."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return listing.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "length")

@@ -2,9 +2,9 @@
 
 Each line is one record. A field is either bare (not starting with a double
 quote, no comma) or quoted (from a double quote to the matching closing
-quote, commas allowed, doubled quotes standing for one). Soundness and
-splitting are two Java regular expressions evaluated inside Spark, so the
-parse stays JVM-side and splits across tasks like any projection.
+quote, commas allowed, doubled quotes standing for one). One regular
+expression takes the fields out of a line. If they don't add up to the whole
+line again, its quoting is broken.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from civicrate import presets
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r'[^",][^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_BARE}|)"
-# A line whose every field is bare or properly quoted.
-SOUND_LINE = f"^{_FIELD}(?:,{_FIELD})*\\z"
 # One field of a sound line: starts at the line start or after a comma, ends before a comma or the end.
 FIELD_TOKEN = f"(?<=^|,){_FIELD}(?=,|\\z)"
 
@@ -33,25 +31,16 @@ def strip_line(col: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(c, "^\ufeff", ""), "\r\\z", "")
 
 
-def split_line(df: DataFrame, line_col: str = "line", fields: Sequence[str] = presets.RAW_FIELDS,
-               header: str | None = None) -> DataFrame:
-    """Add ``_text`` (stripped), ``_kind`` and ``_tokens``/``field_count`` to each line.
+def tokenize(lines: DataFrame, header: str = ",".join(presets.RAW_FIELDS)) -> DataFrame:
+    """The feed with ``tokens``, each line's fields as written, or NULL where the quoting is broken.
 
-    ``_kind`` is 'skip' for empty and header lines, 'good' for sound lines
-    with exactly ``len(fields)`` fields and 'bad' otherwise; ``field_count``
-    is NULL when the quoting is broken.
+    Empty lines and header lines are left out.
     """
-    header = header if header is not None else ",".join(fields)
-    text = strip_line(line_col)
-    staged = df.withColumn("_text", text)
-    sound = F.col("_text").rlike(SOUND_LINE)
-    tokens = F.when(sound, F.regexp_extract_all(F.col("_text"), F.lit(FIELD_TOKEN), 0))
-    staged = staged.withColumn("_tokens", tokens).withColumn("field_count", F.size("_tokens").cast("int"))
-    staged = staged.withColumn("field_count", F.when(sound, F.col("field_count")))
-    kind = (F.when((F.col("_text") == "") | (F.col("_text") == header), F.lit("skip"))
-            .when(F.col("field_count") == len(fields), F.lit("good"))
-            .otherwise(F.lit("bad")))
-    return staged.withColumn("_kind", kind)
+    text = strip_line("line")
+    tokens = F.regexp_extract_all(text, F.lit(FIELD_TOKEN), 0)
+    cut = lines.where((text != "") & (text != header)).select(*lines.columns, text.alias("_text"), tokens.alias("tokens"))
+    whole = F.array_join("tokens", ",") == F.col("_text")
+    return cut.withColumn("tokens", F.when(whole, F.col("tokens"))).drop("_text")
 
 
 def _unquoted(token: Column) -> Column:
@@ -61,20 +50,17 @@ def _unquoted(token: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str] = presets.RAW_FIELDS,
-                keep: Sequence[str] = ("source_file", "line_number")) -> DataFrame:
-    """Good lines as rows of ``fields`` (untrimmed, empty as NULL) plus ``keep`` columns.
-
-    Tokens are unquoted once as an array and fields are read from it by
-    position, so the regular expressions run once per line.
-    """
-    staged = split_line(lines, fields=fields).filter(F.col("_kind") == "good")
-    values = staged.select(*keep, F.transform("_tokens", _unquoted).alias("_values"))
+def parsed(tokenized: DataFrame, fields: Sequence[str] = presets.RAW_FIELDS,
+           keep: Sequence[str] = ("source_file", "line_number")) -> DataFrame:
+    """Lines with exactly the given fields as rows of them (untrimmed, empty as NULL) plus ``keep`` columns."""
+    good = tokenized.where(F.size("tokens") == len(fields))
+    values = good.select(*keep, F.transform("tokens", _unquoted).alias("_values"))
     return values.select(*keep, *[F.get(F.col("_values"), i).alias(f) for i, f in enumerate(fields)])
 
 
-def malformed_lines(lines: DataFrame, fields: Sequence[str] = presets.RAW_FIELDS,
-                    keep: Sequence[str] = ("source_file", "line_number")) -> DataFrame:
-    """Lines that are neither skipped nor parseable, with their field count (NULL if quoting is broken)."""
-    staged = split_line(lines, fields=fields).filter(F.col("_kind") == "bad")
-    return staged.select(*keep, "field_count", "line")
+def malformed(tokenized: DataFrame, fields: Sequence[str] = presets.RAW_FIELDS,
+              keep: Sequence[str] = ("source_file", "line_number")) -> DataFrame:
+    """Lines that can't be parsed, with their field count (NULL if quoting is broken)."""
+    count = F.when(F.col("tokens").isNotNull(), F.size("tokens"))
+    return tokenized.where(F.coalesce(count != len(fields), F.lit(True))).select(
+        *keep, count.cast("int").alias("field_count"), "line")

@@ -14,11 +14,12 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,26 +147,34 @@ def _decoder(sheet: str, schema: T.StructType, header: Sequence[str] | None):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # One output frame per workbook, so memory follows the largest sheet.
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = sheet_rows(bytes(content), sheet)
-                if not rows:
-                    continue
-                head = [h if isinstance(h, str) else None for h in rows[0]]
-                if header is not None and head != list(header):
-                    continue
-                yield frame(path, rows)
+            for path, content, length in zip(batch["path"], batch["content"], batch["length"]):
+                rows = sound_rows(content, sheet) if length_matches(content, length) else None
+                if rows and (header is None or rows[0] == list(header)):
+                    yield frame(path, rows)
 
     return decode
 
 
+def sound_rows(content: bytes, sheet: str) -> list[list] | None:
+    """The sheet's rows, or None if the workbook is damaged or lacks the sheet."""
+    try:
+        return sheet_rows(bytes(content), sheet)
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, EOFError, NotImplementedError):
+        return None
+
+
+def length_matches(content: bytes, length: int | None) -> bool:
+    """Whether the file has the length that was recorded when it landed."""
+    return length is not None and int(length) == len(content)
+
+
 def spread_files(workbooks: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Spread workbook rows over tasks by path, one file per task by default.
+    """Spread workbook rows over tasks by path, about one file per task by default.
 
-    Range partitioning on the unique path gives every task a contiguous,
-    nearly equal share of files; the default task count is the file count.
+    Counting and spreading look at the paths alone, so contents are read once.
     """
     n = n_tasks or max(1, workbooks.select("path").count())
-    return workbooks.repartitionByRange(n, "path")
+    return workbooks.select("path", "content", "length").repartition(n, "path")
 
 
 def read_sheets(workbooks: DataFrame, sheet: str = presets.CENSUS_SHEET,
@@ -173,15 +182,14 @@ def read_sheets(workbooks: DataFrame, sheet: str = presets.CENSUS_SHEET,
                 n_tasks: int | None = None) -> DataFrame:
     """Rows of the named sheet of every workbook, as ``path`` plus ``schema``'s columns.
 
-    Workbooks whose byte length disagrees with their recorded length, that
-    lack the sheet or (with ``require_header``) whose header is not exactly
+    Workbooks that are damaged, whose byte length disagrees with their recorded
+    length, that lack the sheet or (with ``require_header``) whose header is not exactly
     the schema's column names in order are skipped, as the validation job
     flags them.
     """
     out_schema = T.StructType([T.StructField("path", T.StringType())] + list(schema.fields))
     header = [f.name for f in schema.fields] if require_header else None
-    sound = workbooks.filter(F.col("length") == F.octet_length("content")) if "length" in workbooks.columns else workbooks
-    return spread_files(sound.select("path", "content"), n_tasks).mapInPandas(
+    return spread_files(workbooks, n_tasks).mapInPandas(
         _decoder(sheet, schema, header), out_schema)
 
 
@@ -190,16 +198,12 @@ def _checker(sheet: str, header: Sequence[str]):
         for batch in batches:
             out = []
             for path, content, length in zip(batch["path"], batch["content"], batch["length"]):
-                try:
-                    rows = sheet_rows(bytes(content), sheet)
-                except (zipfile.BadZipFile, ET.ParseError, KeyError):
-                    rows = None
+                rows = sound_rows(content, sheet)
                 has_sheet = rows is not None
                 header_ok = bool(rows) and rows[0] == list(header)
                 data_rows = len(rows) - 1 if rows else 0
-                length_ok = length is not None and int(length) == len(content)
                 out.append({"path": path, "has_sheet": has_sheet, "header_ok": header_ok,
-                            "data_rows": data_rows, "length_ok": length_ok})
+                            "data_rows": data_rows, "length_ok": length_matches(content, length)})
             yield pd.DataFrame(out, columns=["path", "has_sheet", "header_ok", "data_rows", "length_ok"])
 
     return check
@@ -209,7 +213,7 @@ def check_workbooks(workbooks: DataFrame, sheet: str = presets.CENSUS_SHEET,
                     header: Sequence[str] = presets.CENSUS_COLUMNS, n_tasks: int | None = None) -> DataFrame:
     """One row per workbook: release year, sheet present, header exact, data rows, length matches."""
     schema = "path string, has_sheet boolean, header_ok boolean, data_rows bigint, length_ok boolean"
-    checked = spread_files(workbooks.select("path", "content", "length"), n_tasks).mapInPandas(
+    checked = spread_files(workbooks, n_tasks).mapInPandas(
         _checker(sheet, header), schema)
     return checked.select(
         "path", release_year("path").alias("release_year"), "has_sheet", "header_ok", "data_rows", "length_ok")
@@ -219,8 +223,3 @@ def release_year(path_col: str = "path"):
     """The four-digit year folder in a workbook path, as int (NULL if absent)."""
     digits = F.regexp_extract(F.col(path_col), RELEASE_YEAR_PATTERN, 1)
     return F.when(digits != "", digits.cast("int"))
-
-
-def read_workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Landed workbook files as (path, modification_time, length, content) rows."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(pattern)

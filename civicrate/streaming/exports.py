@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicrate import presets
 from civicrate.operators import cleaning, counts
+from civicrate.plans.workspace import read_if_exists
 from civicrate.sources import lines
 from civicrate.sources.tables import COMPLAINT_LINES_SCHEMA, COMPLAINTS_SCHEMA
 
@@ -79,12 +79,8 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def _latest_version(spark: SparkSession, publish_dir: str, below: int) -> int | None:
-    try:
-        log = spark.read.schema(_VERSIONS).parquet(f"{publish_dir}/versions")
-        top = log.filter(F.col("version") < below).agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
-    return None if top is None else int(top)
+    log = read_if_exists(spark, f"{publish_dir}/versions", _VERSIONS)
+    return log.filter(F.col("version") < below).agg(F.max("version")).first()[0] if log is not None else None
 
 
 def version_dir(publish_dir: str, version: int) -> str:
@@ -102,12 +98,15 @@ def publish_updates(publish_dir: str, keys: Sequence[str]):
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = _latest_version(spark, publish_dir, batch_id)
-        if prev is None:
+        batch = batch.persist()
+        try:
             out = batch
-        else:
-            old = spark.read.parquet(version_dir(publish_dir, prev))
-            out = old.join(batch, _null_safe(old, batch, keys), "left_anti").unionByName(batch)
-        out.write.mode("overwrite").parquet(version_dir(publish_dir, batch_id))
+            if prev is not None:
+                old = spark.read.parquet(version_dir(publish_dir, prev))
+                out = old.join(batch, _null_safe(old, batch, keys), "left_anti").unionByName(batch)
+            out.write.mode("overwrite").parquet(version_dir(publish_dir, batch_id))
+        finally:
+            batch.unpersist()
         spark.createDataFrame([(batch_id,)], _VERSIONS).write.mode("append").parquet(f"{publish_dir}/versions")
 
     return publish
@@ -143,11 +142,11 @@ def parse_lines_stream(spark: SparkSession, landing_dir: str, parsed_dir: str, q
     feed = file_stream(spark, landing_dir, COMPLAINT_LINES_SCHEMA, max_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.persist()
+        staged = lines.tokenize(batch).persist()
         try:
-            good = lines.parse_lines(staged).select(*cleaning.LINEAGE, "id", "date_received", "NTA")
+            good = lines.parsed(staged).select(*cleaning.LINEAGE, "id", "date_received", "NTA")
             good.write.mode("overwrite").parquet(f"{parsed_dir}/batch={batch_id}")
-            lines.malformed_lines(staged).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+            lines.malformed(staged).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         finally:
             staged.unpersist()
 

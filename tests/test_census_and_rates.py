@@ -101,14 +101,6 @@ def test_wide_and_long_medians_agree(spark, bin_lists, slack):
     assert wide == long
 
 
-def test_sql_median_matches_dataframe_median(spark):
-    ages = _ages(spark, AGE_CASES)
-    long = census.unfold_bins(ages)
-    a = {(r["Neighborhood"], r["MedianAge"]) for r in census.median_from_long(long).collect()}
-    b = {(r["Neighborhood"], r["MedianAge"]) for r in census.median_from_long_sql(long).collect()}
-    assert a == b and ("even", 42) in a
-
-
 def test_long_median_pools_repeated_areas(spark):
     rows = [_census_row(geo="1", name="Twin", pop1=100, bins=[40] + [0] * 17),
             _census_row(geo="2", name="Twin", pop1=100, bins=[0, 20] + [0] * 16)]

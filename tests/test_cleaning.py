@@ -95,8 +95,11 @@ def test_normalize_uppercases_and_splits_dates(spark):
 def test_repeated_ids_stay_repeated(spark):
     rows = [raw_row(line_number=2), raw_row(line_number=3)]
     assert cleaning.normalize_complaints(_ingest(spark, rows)).count() == 2
-    joined = cleaning.attach_date_parts_by_id(cleaning.uppercase_fields(_ingest(spark, rows)))
-    assert joined.count() == 4
+
+
+def test_header_lines_must_match_exactly(spark):
+    padded = tuple(" zip" if v == "zip" else v for v in header_row("f.csv"))
+    assert _ingest(spark, [header_row("f.csv"), padded]).count() == 1
 
 
 def test_receipt_time_parsing(spark):
@@ -109,6 +112,8 @@ def test_receipt_time_parsing(spark):
         "2019-07-04T18:05:09": None,
         "unknown": None,
         "07/04/2019 13:05:09 PM": None,
+        "07/04/2019 06:05:60 PM": None,
+        "07/04/2019 06:60:05 PM": None,
     }
     rows = [raw_row(line_number=i, id=str(i), date_received=s) for i, s in enumerate(cases, 2)]
     timed = cleaning.with_receipt_time(cleaning.normalize_complaints(_ingest(spark, rows)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from civicrate.functions.numeric import flag_to_int, label_flag, to_double
-from civicrate.functions.text import join_fields, strip_parens
+from civicrate.functions.text import strip_parens
 from civicrate.operators import cleaning, layout
 
 
@@ -26,7 +26,6 @@ def test_flags_and_casts(spark):
     assert rows[0]["d"] == 12.5
 
 
-def test_join_fields_keeps_positions_and_strip_parens(spark):
-    df = spark.createDataFrame([("a", None, "c", "Elm (North)")], "x string, y string, z string, n string")
-    row = df.select(join_fields(["x", "y", "z"]).alias("j"), strip_parens("n").alias("p")).first()
-    assert row["j"] == "a,,c" and row["p"] == "Elm North"
+def test_strip_parens(spark):
+    df = spark.createDataFrame([("Elm (North)",)], "n string")
+    assert df.select(strip_parens("n")).first()[0] == "Elm North"

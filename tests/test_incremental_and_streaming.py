@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicrate.operators import cleaning, counts
@@ -33,8 +34,8 @@ def _bag(df, cols):
 
 def test_upsert_file_by_file_equals_one_merge(spark, scratch):
     raw = _exports(spark)
-    one = incremental.upsert_by_id(spark, raw, os.path.join(scratch, "a"))
-    step = incremental.upsert_by_id(spark, raw, os.path.join(scratch, "b"), files_per_merge=1)
+    one = incremental.upsert_by_id(spark, raw, os.path.join(scratch, "a"), parts=1)
+    step = incremental.upsert_by_id(spark, raw, os.path.join(scratch, "b"), parts=3)
     cols = ["id", "complaint_type", "source_file", "line_number"]
     assert _bag(one, cols) == _bag(step, cols)
     latest = {r["id"]: r for r in one.collect()}
@@ -50,13 +51,25 @@ def test_reapplying_files_changes_nothing_and_resume_continues(spark, scratch):
     assert first is not None
     again = incremental.merge_counts_by_file(spark, raw.filter(F.col("source_file") == FILES[0]), state)
     assert _bag(again, ["NTA", "total_complaints"]) == _bag(first, ["NTA", "total_complaints"])
-    final = incremental.merge_counts_by_file(spark, raw, state, files_per_merge=1)
+    final = incremental.merge_counts_by_file(spark, raw, state, parts=3)
     want = counts.complaints_by_area(cleaning.normalize_complaints(cleaning.ingest_complaints(raw)))
     cols = ["NTA", "total_complaints", "mold_complaints", "asbestos_complaints"]
     assert _bag(final, cols) == _bag(want, cols)
     assert incremental.current_version(spark, state) == 3
 
 
+def test_a_damaged_ledger_is_not_taken_for_a_new_table(spark, scratch):
+    state = os.path.join(scratch, "state")
+    incremental.merge_counts_by_file(spark, _exports(spark), state)
+    for name in os.listdir(os.path.join(state, "ledger")):
+        if name.startswith("part-"):
+            with open(os.path.join(state, "ledger", name), "wb") as part:
+                part.write(b"damaged for the test")
+    with pytest.raises(Exception):
+        incremental.merge_counts_by_file(spark, _exports(spark), state)
+    assert os.listdir(os.path.join(state, "table"))
+
+
 def _land(df, landing, files):
     df.filter(F.col("source_file").isin(files)).write.mode("append").partitionBy("source_file").parquet(landing)
 
@@ -88,7 +101,8 @@ def test_streaming_ingest_and_counts_survive_restart(spark, scratch):
 
 
 def test_streaming_parse_splits_good_and_bad_lines(spark, scratch):
-    texts = {"legacy_000_0000.csv": ["a,b,c", "1,2,3", "1,2"], "legacy_000_0001.csv": ['4,"5,6",7', '8,"9']}
+    whole = ",".join(f"v{i}" for i in range(19))
+    texts = {"legacy_000_0000.csv": ["a,b,c", whole, "1,2"], "legacy_000_0001.csv": [whole, '4,"5,6",7', '8,"9']}
     rows = [(f, i, t) for f, ts in texts.items() for i, t in enumerate(ts, 1)]
     df = spark.createDataFrame(rows, "source_file string, line_number long, line string")
     landing = os.path.join(scratch, "landing")
@@ -98,8 +112,9 @@ def test_streaming_parse_splits_good_and_bad_lines(spark, scratch):
                                        os.path.join(scratch, "quarantine"), os.path.join(scratch, "ck"))
         q.awaitTermination()
     parsed = spark.read.parquet(os.path.join(scratch, "parsed"))
-    assert parsed.count() == 0  # three-column test lines never have the 19 complaint fields
+    assert _bag(parsed, ["source_file", "line_number", "id", "NTA"]) == {
+        ("legacy_000_0000.csv", 2, "v0", "v18"): 1, ("legacy_000_0001.csv", 1, "v0", "v18"): 1}
     quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
-    want = lines.malformed_lines(df)
+    want = lines.malformed(lines.tokenize(df))
     assert _bag(quarantine, ["source_file", "line_number", "field_count"]) == _bag(
         want, ["source_file", "line_number", "field_count"])

@@ -58,4 +58,5 @@ def test_heavy_hitters_summarize_the_data_once(spark):
     df = spark.createDataFrame([(str(i % 7),) for i in range(1000)], "NTA string")
     out = sketches.heavy_hitters(df, "NTA")
     out.collect()
-    assert "ReusedExchange" in _plan(out)
+    final = _plan(out).split("Initial Plan")[0]
+    assert "MapIn" not in final and final.count("Scan ") == 1

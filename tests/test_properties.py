@@ -62,7 +62,7 @@ def test_parser_round_trips_csv_written_by_python(spark, records):
         texts.append(buf.getvalue())
     df = spark.createDataFrame([("f.csv", i, t) for i, t in enumerate(texts)],
                                "source_file string, line_number long, line string")
-    got = {r["line_number"]: (r["a"], r["b"], r["c"]) for r in lines.parse_lines(df, ("a", "b", "c")).collect()}
+    got = {r["line_number"]: (r["a"], r["b"], r["c"]) for r in lines.parsed(lines.tokenize(df), ("a", "b", "c")).collect()}
     for i, rec in enumerate(records):
         if texts[i] in ("", "a,b,c"):
             continue

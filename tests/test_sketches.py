@@ -45,7 +45,7 @@ def test_heavy_hitters_with_tiny_counter_budget_still_bounded(spark):
     n = len(rows)
     exact = Counter(a for a, _ in rows)
     got = {r["NTA"]: r["approx_rows"] for r in sketches.heavy_hitters(df, "NTA", phi=0.2, eps=0.05).collect()}
-    assert "HOT" in got and all(exact[a] - 0.05 * n <= c <= exact[a] for a, c in got.items())
+    assert "HOT" in got and all(abs(exact[a] - c) <= 0.05 * n for a, c in got.items())
 
 
 def test_approx_distinct_bounds(spark):
@@ -81,8 +81,10 @@ def test_quantile_rank_bounds(spark):
 def test_sample_is_reproducible_and_close_to_fraction(spark):
     rows = [(str(i), ["MOLD", "ASBESTOS", None][i % 3]) for i in range(30000)]
     df = spark.createDataFrame(rows, "id string, complaint_type string").repartition(5)
-    a = sketches.stratified_sample(df, "complaint_type", 0.01, seed=5)
-    b = sketches.stratified_sample(df, "complaint_type", 0.01, seed=5)
+    a = sketches.stratified_sample(df, "complaint_type", 0.01, seed=5, line=["id"])
+    b = sketches.stratified_sample(df.repartition(1), "complaint_type", 0.01, seed=5, line=["id"])
+    other = sketches.stratified_sample(df, "complaint_type", 0.01, seed=6, line=["id"])
+    assert Counter(map(tuple, a.collect())) != Counter(map(tuple, other.collect()))
     assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
     counts = Counter(r["complaint_type"] for r in a.collect())
     for t in ("MOLD", "ASBESTOS", None):
