@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-TEXTS_PER_LANGUAGE = 2_000
-KEPT_WORDS = 20_000
-KEPT_GRAMS = 10_000
+TEXTS_PER_LANGUAGE = 1_000
+KEPT_WORDS = 10_000
+KEPT_GRAMS = 5_000
 SMOOTHING = 0.5
-REMEMBERED_CELLS = 4_000_000
+REMEMBERED_CELLS = 1_000_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -127,7 +127,7 @@ class WordScores(dict):
         for length in range(LONGEST_GRAM, 0, -1):
             rows = [self.numbers[g] for g in grams_of(word, length) if g in self.numbers]
             if rows:
-                self.table[self.used] = self.table[rows].mean(axis=0)
+                self.table[self.used] = np.add.reduce(self.table.take(rows, axis=0)) / len(rows)
                 break
         else:
             self.table[self.used] = 0.0
