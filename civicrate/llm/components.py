@@ -19,6 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = publish_new(spark, stars, "links")
     state = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
