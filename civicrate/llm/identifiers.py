@@ -49,7 +49,8 @@ _NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
 _MARKS = string.punctuation
 
 PLACES = "array<struct<start:int, after:int, kind:string, left:string, right:string, text:string>>"
-PLACE = pa.struct([("start", pa.int32()), ("after", pa.int32()), *((n, pa.string()) for n in ("kind", "left", "right", "text"))])
+PLACE = pa.struct(
+    [("start", pa.int32()), ("after", pa.int32()), *((n, pa.string()) for n in ("kind", "left", "right", "text"))])
 
 
 def passes_luhn(digits: str) -> bool:
@@ -58,6 +59,11 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def is_address(text: str) -> bool:
+    """Whether each of the dot-separated numbers fits into a byte."""
+    return all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in text.split("."))
+
+
 def mail_addresses(text: str) -> Iterator[tuple[int, int]]:
     """Spans of mail addresses, found from their @ signs."""
     free, at = 0, text.find("@")
@@ -76,7 +82,7 @@ def find_seeds(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of identifiers that show by their form, in order."""
     found = [(*span, "email") for span in mail_addresses(text)]
     if _DIGIT.search(text):
-        found += [(*m.span(), "ip") for m in _ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(*m.span(), "ip") for m in _ADDRESS.finditer(text) if is_address(m[0])]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and passes_luhn(digits):
@@ -135,9 +141,11 @@ def count_occurrences(documents: DataFrame, words: list[str]) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 found.update(filter(wanted.value.__contains__, (text.as_py() or "").lower().split()))
-        yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+        columns = [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())]
+        yield pa.record_batch(columns, ["word", "n"])
 
-    return documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("total"))
+    counted = documents.select("text").mapInArrow(count, "word string, n bigint")
+    return counted.groupBy("word").agg(F.sum("n").alias("total"))
 
 
 def trusted_patterns(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -149,7 +157,8 @@ def trusted_patterns(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
         .where(F.col("seeds") >= LEAST_SEEDS).orderBy(F.desc("seeds"), "side", "word").limit(MOST_PATTERNS).collect()
     patterns = spark.createDataFrame([(r.side, r.word) for r in induced], "side string, word string")
     totals = count_occurrences(documents, [r.word for r in induced])
-    edges = publish_new(spark, edges.join(F.broadcast(patterns.join(totals, "word")), ["side", "word"]), "pattern_graph")
+    patterns = patterns.join(totals, "word")
+    edges = publish_new(spark, edges.join(F.broadcast(patterns), ["side", "word"]), "pattern_graph")
     scored = edges.withColumn("score", F.col("is_seed").cast("double"))
     for _ in range(ROUNDS):
         confidence = scored.groupBy("side", "word").agg(

@@ -72,7 +72,9 @@ def count_features(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n"))
 
 
-def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], dict[str, int], np.ndarray]:
+def fit(
+    labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
+) -> tuple[list[str], dict[str, int], np.ndarray]:
     """Languages, row numbers by word or n-gram, and log frequencies by row and language.
 
     ``labelled`` has doc_id, text and lang; rows without a language are left out.

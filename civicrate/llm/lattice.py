@@ -163,7 +163,8 @@ def score_words(words: DataFrame, weights: dict[bytes, float], n_train: int, dis
             score = (np.logaddexp(seen, np.array(built) + new) - total) / LN10
             yield pa.record_batch([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
 
-    scored = words.select("word", "n", "n_train").mapInArrow(score, "word binary, n bigint, n_train bigint, score double")
+    scored = words.select("word", "n", "n_train").mapInArrow(
+        score, "word binary, n bigint, n_train bigint, score double")
     return scored.withColumn("base", F.log10(F.col("n_train") + 1))
 
 
@@ -206,7 +207,8 @@ def score_documents(documents: DataFrame, training: Column, vocabulary_path: str
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     parts = numbered.select("row", "text").mapInArrow(
-        look_up, "row bigint, word binary, times bigint, tokens double, known double, hot_base double, hot_score double")
+        look_up, "row bigint, word binary, times bigint, "
+                 "tokens double, known double, hot_base double, hot_score double")
     rare = words.where(~is_hot).select("word", "n_train", "base", "score")
     times = F.col("times")
     sums = parts.join(rare, "word", "left").groupBy("row").agg(

@@ -57,7 +57,9 @@ def schedule(slots: Mapping, period: int = PERIOD) -> dict:
     return taken
 
 
-def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None, output: str = "position") -> DataFrame:
+def mix_sources(
+    documents: DataFrame, weights: Mapping[str, float] | None = None, output: str = "position"
+) -> DataFrame:
     """The documents with their place in the mixed order, unique and ascending, in column ``output``."""
     spark = documents.sparkSession
     source = F.coalesce(F.col("source"), F.lit(""))

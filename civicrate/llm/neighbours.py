@@ -126,7 +126,8 @@ def likely_parts(vector: Column, weights: np.ndarray, count: int) -> Column:
     def route(rows: pa.Array) -> pa.Array:
         points = rows.flatten().to_numpy().reshape(len(rows), -1)
         logits = points @ weights[:-1] + weights[-1]
-        return pa.array(np.argsort(-logits, axis=1, kind="stable")[:, :count].astype(np.int32).tolist(), pa.list_(pa.int32()))
+        likely = np.argsort(-logits, axis=1, kind="stable")[:, :count]
+        return pa.array(likely.tolist(), pa.list_(pa.int32()))
 
     return route(vector)
 
@@ -163,7 +164,9 @@ def best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.table([np.concatenate(column) for column in found], names).cast(kinds)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, parts: int = PARTS, probes: int = PROBES) -> DataFrame:
+def nearest(
+    vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, parts: int = PARTS, probes: int = PROBES
+) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``score`` of the ``k`` nearest found for each query.
 
     ``vectors`` has id and vector; ``is_query`` says, from the id, which of them are queries too.
@@ -171,8 +174,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, parts: in
     spark = vectors.sparkSession
     held = usable(vectors)
     weights = fit_partitions(held, parts)
-    filed = publish_new(spark, held.select("id", "vector", likely_parts(F.col("vector"), weights, probes).alias("parts")),
-                        "filed_vectors")
+    parts_of = likely_parts(F.col("vector"), weights, probes).alias("parts")
+    filed = publish_new(spark, held.select("id", "vector", parts_of), "filed_vectors")
     sizes = filed.groupBy(F.col("parts")[0].alias("part")).agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("row_blocks"))
     query_blocks = max(1, math.ceil(filed.where(is_query).count() / BLOCK))
@@ -182,7 +185,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, parts: in
     rows = filed.withColumn("part", F.col("parts")[0]).select(
         "part", spread(blocks[F.col("part")], "row").alias("row_block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), "id", "vector")
-    queries = filed.where(is_query).withColumn("part", F.explode("parts")).where(blocks[F.col("part")].isNotNull()).select(
+    asked = filed.where(is_query).withColumn("part", F.explode("parts")).where(blocks[F.col("part")].isNotNull())
+    queries = asked.select(
         "part", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)).alias("row_block"),
         spread(F.lit(query_blocks), "query").alias("query_block"), F.col("id").alias("query_id"), "vector")
     cell = ["part", "row_block", "query_block"]
