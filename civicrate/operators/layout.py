@@ -24,7 +24,10 @@ def write_clustered(df: DataFrame, path: str, key: str, n_files: int, mode: str
 
     With ``by_range`` each file holds a key range of its own, so a reader of few keys can leave most files unread.
     """
-    clustered = df.repartitionByRange(n_files, key).sortWithinPartitions(key) if by_range else cluster_by_key(df, key, n_files)
+    if by_range:
+        clustered = df.repartitionByRange(n_files, key).sortWithinPartitions(key)
+    else:
+        clustered = cluster_by_key(df, key, n_files)
     clustered.write.mode(mode).parquet(path)
 
 

@@ -55,7 +55,9 @@ def apply_files(spark: SparkSession, rows: DataFrame, state_dir: str,
         return current
     merge(current, rows.join(pending, "source_file", "left_semi")).write.mode("overwrite").parquet(
         version_path(state_dir, version + 1))
-    pending.select("source_file", F.lit(version + 1).alias("version")).write.mode("append").parquet(f"{state_dir}/ledger")
+    # One part file, so that the ledger gets all of the names or none.
+    applied = pending.select("source_file", F.lit(version + 1).alias("version")).coalesce(1)
+    applied.write.mode("append").parquet(f"{state_dir}/ledger")
     return spark.read.parquet(version_path(state_dir, version + 1))
 
 

@@ -38,7 +38,8 @@ def tokenize(lines: DataFrame, header: str = ",".join(presets.RAW_FIELDS)) -> Da
     """
     text = strip_line("line")
     tokens = F.regexp_extract_all(text, F.lit(FIELD_TOKEN), 0)
-    cut = lines.where((text != "") & (text != header)).select(*lines.columns, text.alias("_text"), tokens.alias("tokens"))
+    records = lines.where((text != "") & (text != header))
+    cut = records.select(*lines.columns, text.alias("_text"), tokens.alias("tokens"))
     whole = F.array_join("tokens", ",") == F.col("_text")
     return cut.withColumn("tokens", F.when(whole, F.col("tokens"))).drop("_text")
 
