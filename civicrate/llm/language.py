@@ -1,6 +1,8 @@
 """Identify the language of texts, words first.
 
-A word that the model knows scores by its log frequency in each language. An
+A word that the model knows scores by its log frequency in each language. Where
+it never occurs, that is a small constant, the same for languages with many and
+with few labelled texts. An
 unseen word falls back to its character n-grams: the longest length of which
 the model knows any decides, and the word scores by their mean log frequency.
 The language with the highest sum over all words of the text wins.
@@ -31,7 +33,7 @@ LONGEST_GRAM = 5
 TEXTS_PER_LANGUAGE = 1_000
 KEPT_WORDS = 10_000
 KEPT_GRAMS = 5_000
-SMOOTHING = 0.5
+LEAST_FREQUENCY = 1e-6
 REMEMBERED_CELLS = 1_000_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -97,12 +99,12 @@ def fit(
         if row.feature not in numbers:
             numbers[row.feature] = len(numbers)
             lengths.append(row.length)
-    table = np.full((len(numbers), len(languages)), SMOOTHING)
+    table = np.zeros((len(numbers), len(languages)))
     for row in kept:
         table[numbers[row.feature], column[row.lang]] += row.n
     for length in range(LONGEST_GRAM + 1):
         own = np.array(lengths) == length
-        table[own] = np.log(table[own] / table[own].sum(axis=0))
+        table[own] = np.log(table[own] / np.maximum(table[own].sum(axis=0), 1.0) + LEAST_FREQUENCY)
     return languages, numbers, table
 
 

@@ -26,6 +26,15 @@ def test_held_out_accuracy(spark):
     assert right >= 0.97 * 300 and all(0 <= score <= 1 for _, score in got)
 
 
+def test_a_language_with_few_texts_draws_no_others(spark):
+    rng = random.Random(13)
+    langs = ["aa", "bb"] * 150 + ["cc", "dd"]
+    texts = [text_in(rng, lang, 40) for lang in langs[:-1]] + [None]
+    docs = frame(spark, texts, langs)
+    got = [lang for lang, _ in identified(docs, docs.where("doc_id >= 100"))]
+    assert got == [*langs[:-1], "und"]
+
+
 def test_unseen_words_use_their_longest_known_grams():
     numbers = {"known": 0, "2ab": 1, "3abc": 2, "1z": 3}
     scores = language.WordScores(numbers, __import__("numpy").arange(8.0).reshape(4, 2))
