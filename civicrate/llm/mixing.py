@@ -29,6 +29,7 @@ MOST_LANES = 500
 BLOCK_DOCUMENTS = 32
 SIZE_POWER = 0.5
 BUCKET_DOCUMENTS = 1_000
+DRAWS = 1 << 32
 OTHERS = None
 
 
@@ -80,12 +81,12 @@ def mix_sources(
         "lane string, others boolean, buckets int, slots array<int>")
     named = [lane for lane in largest if lane is not OTHERS]
     others_lane = ~source.isin(named) if named else F.lit(True)
-    draw = F.pmod(F.xxhash64(F.lit("order"), "doc_id"), F.lit(1 << 40))
+    draw = F.pmod(F.xxhash64(F.lit("order"), "doc_id"), F.lit(DRAWS))
     whole = documents.select(
         F.struct("*").alias("row"), draw.alias("draw"), others_lane.alias("rest"),
         F.when(others_lane, "").otherwise(source).alias("name"))
     dealt = whole.join(F.broadcast(lanes), (F.col("name") == F.col("lane")) & (F.col("rest") == F.col("others"))) \
-        .withColumn("bucket", F.floor(F.col("draw") * F.col("buckets") / (1 << 40)))
+        .withColumn("bucket", F.floor(F.col("draw") * F.col("buckets") / DRAWS))
     bucket = ["lane", "others", "bucket"]
     before = Window.partitionBy("lane", "others").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy(*bucket).agg(F.count("*").alias("n")) \

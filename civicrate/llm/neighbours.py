@@ -153,7 +153,9 @@ def best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     asked = queries["vector"].combine_chunks().flatten().to_numpy().reshape(len(queries), -1)
     found: list[list[np.ndarray]] = [[], [], []]
     for start in range(0, len(asked), 256):
-        near = np.round(asked[start:start + 256] @ points.T, ROUNDING)
+        near = asked[start:start + 256] @ points.T
+        # Matrix products of equal vectors can differ in their last bits; rounded, they tie.
+        near = np.round(near / np.maximum(np.abs(near).max(axis=1, keepdims=True), 1e-300), ROUNDING)
         for own, vector, scores in zip(queries["query_id"].to_numpy()[start:], asked[start:], near):
             scores[ids == own] = -np.inf
             least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
@@ -181,7 +183,10 @@ def nearest(
     query_blocks = max(1, math.ceil(filed.where(is_query).count() / BLOCK))
     sizes = {r.part: r.row_blocks for r in sizes.collect()}
     blocks = F.create_map(*(F.lit(x) for pair in (sizes or {0: 1}).items() for x in pair))
-    spread = lambda n, salt: F.pmod(F.xxhash64(F.lit(salt), "id"), n).cast("int")
+
+    def spread(n: Column, salt: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(salt), "id"), n).cast("int")
+
     rows = filed.withColumn("part", F.col("parts")[0]).select(
         "part", spread(blocks[F.col("part")], "row").alias("row_block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), "id", "vector")

@@ -12,7 +12,7 @@ def exact(points, queries, k):
     scores = points[queries] @ points.T
     found = {}
     for q, row in zip(queries, scores):
-        order = sorted((i for i in range(len(points)) if i != q), key=lambda i: (-round(row[i], 12), i))
+        order = sorted((i for i in range(len(points)) if i != q), key=lambda i: (-float(f"{row[i]:.12e}"), i))
         found[q] = order[:k]
     return found
 
@@ -36,6 +36,7 @@ def test_copies_tie_by_id_and_large_parts_are_searched_in_blocks(spark, monkeypa
     monkeypatch.setattr(neighbours, "BLOCK", 50)
     points = np.ones((400, 4), np.float32)
     points[::7] = [1, 2, 3, 4]
+    points *= 1234567.9
     rows = neighbours.nearest(vectors(spark, points), F.col("id") % 20 == 0, k=5).collect()
     want = exact(points.astype(float), range(0, 400, 20), 5)
     got = {q: [r.id for r in sorted(rows, key=lambda r: r.rank) if r.query_id == q] for q in want}
