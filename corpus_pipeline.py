@@ -35,9 +35,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash.group_near_duplicates(docs, shingle_words=3, radius=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """The document with the smallest id of every near-duplicate group.
+
+    Ids may repeat, so each row is grouped under a key of its own. The keys are written
+    before they are used, as a second run could deal them out differently.
+    """
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document"))
+    keyed = publish_new(spark, keyed, "keyed_documents")
+    groups = simhash.group_near_duplicates(
+        keyed.select(F.col("key").alias("doc_id"), "document.text"), shingle_words=3, radius=2)
+    ids = keyed.select("key", F.col("document.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")
+    kept = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key") \
+        .groupBy("component_id").agg(first).select("first.key")
+    return keyed.join(kept.hint("shuffle_hash"), "key", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,14 @@
+import random
+
+import corpus_pipeline
+from tests.llm.samples import frame, sentence
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    rng = random.Random(8)
+    first, unique, other = (sentence(rng, 80) for _ in range(3))
+    docs = frame(spark, [first, unique, other])
+    copy = docs.where("doc_id = 0").selectExpr("1L as doc_id", *docs.columns[1:])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs.union(docs).union(copy), "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, first), (1, unique), (2, other)]
