@@ -13,7 +13,8 @@ vectors are spread. Each block passes on its best ``k`` for each query.
 Vectors that are null, zero, hold null or non-finite components or have another
 length than most take no part. Equal scores go to the smaller id. Scores are
 double-precision inner products of the original vectors. Repeated ids are
-separate vectors; a query is not compared with rows of its own id.
+separate vectors; a query is not compared with rows of its own id. Equal queries
+of one id are asked once, different ones each have ranks of their own.
 """
 
 from __future__ import annotations
@@ -143,25 +144,27 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` rows of the block."""
-    names = ["query_id", "id", "score"]
-    kinds = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
+    names = ["query_id", "query", "id", "score"]
+    kinds = pa.schema([*((name, pa.int64()) for name in names[:3]), ("score", pa.float64())])
     if not len(queries) or not len(rows):
         return kinds.empty_table()
     rows = rows.sort_by("id")
     ids = rows["id"].to_numpy()
     points = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     asked = queries["vector"].combine_chunks().flatten().to_numpy().reshape(len(queries), -1)
-    found: list[list[np.ndarray]] = [[], [], []]
+    found: list[list[np.ndarray]] = [[], [], [], []]
     for start in range(0, len(asked), 256):
         near = asked[start:start + 256] @ points.T
         # Matrix products of equal vectors can differ in their last bits; rounded, they tie.
         near = np.round(near / np.maximum(np.abs(near).max(axis=1, keepdims=True), 1e-300), ROUNDING)
-        for own, vector, scores in zip(queries["query_id"].to_numpy()[start:], asked[start:], near):
+        own_ids, keys = (queries[name].to_numpy()[start:] for name in names[:2])
+        for own, key, vector, scores in zip(own_ids, keys, asked[start:], near):
             scores[ids == own] = -np.inf
             least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
             at = np.flatnonzero((scores >= least) & (scores > -np.inf))
             at = at[np.argsort(-scores[at], kind="stable")[:k]]
-            for column, values in zip(found, (np.full(len(at), own), ids[at], (points[at] * vector).sum(axis=1))):
+            exact = (points[at] * vector).sum(axis=1)
+            for column, values in zip(found, (np.full(len(at), own), np.full(len(at), key), ids[at], exact)):
                 column.append(values)
     return pa.table([np.concatenate(column) for column in found], names).cast(kinds)
 
@@ -190,12 +193,13 @@ def nearest(
     rows = filed.withColumn("part", F.col("parts")[0]).select(
         "part", spread(blocks[F.col("part")], "row").alias("row_block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), "id", "vector")
-    asked = filed.where(is_query).withColumn("part", F.explode("parts")).where(blocks[F.col("part")].isNotNull())
+    different = filed.where(is_query).dropDuplicates(["id", "vector"]).withColumn("query", F.xxhash64("vector"))
+    asked = different.withColumn("part", F.explode("parts")).where(blocks[F.col("part")].isNotNull())
     queries = asked.select(
         "part", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)).alias("row_block"),
-        spread(F.lit(query_blocks), "query").alias("query_block"), F.col("id").alias("query_id"), "vector")
+        spread(F.lit(query_blocks), "query").alias("query_block"), F.col("id").alias("query_id"), "query", "vector")
     cell = ["part", "row_block", "query_block"]
     found = queries.groupBy(*cell).cogroup(rows.groupBy(*cell)).applyInArrow(
-        lambda asked, held: best_in_block(asked, held, k), "query_id bigint, id bigint, score double")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        lambda asked, held: best_in_block(asked, held, k), "query_id bigint, query bigint, id bigint, score double")
+    place = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -43,6 +43,13 @@ def test_copies_tie_by_id_and_large_parts_are_searched_in_blocks(spark, monkeypa
     assert got == want
 
 
+def test_queries_with_repeated_ids_each_have_all_neighbours(spark):
+    points = np.array([[1, i] for i in range(1, 9)], np.float32)
+    held = vectors(spark, points, [(0, [1.0, 1.0]), (0, [1.0, -1.0])])
+    rows = neighbours.nearest(held, F.col("id") == 0, k=4).collect()
+    assert sorted((r.rank, r.id) for r in rows) == sorted([*zip((1, 2, 3, 4), (7, 6, 5, 4)), *zip((1, 2, 3, 4), (1, 2, 3, 4))])
+
+
 def test_unusable_vectors_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     odd = [(20, None), (21, []), (22, [0.0, 0.0]), (23, [nan, 1.0]), (24, [None, 1.0]), (25, [inf, 1.0]), (26, [1.0, 2.0, 3.0])]
