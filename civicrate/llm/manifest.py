@@ -140,7 +140,7 @@ def to_the_top(nodes: DataFrame, tops_to_root) -> DataFrame:
     """Proofs for all nodes; ``tops_to_root`` gives those of the trees' tops."""
     tallest = nodes.agg(F.max("size")).first()[0] or 0
     tiers = [nodes]
-    while tallest > 1:
+    while tallest > 1 or len(tiers) == 1:
         tiers.append(block_tops(tiers[-1]).withColumns({"key": F.lit(0), "claimed": F.col("digest")}))
         tallest = ceil(tallest / BLOCK)
     proofs = tops_to_root(tiers.pop())

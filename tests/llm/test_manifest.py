@@ -69,3 +69,10 @@ def test_repeated_rows_and_empty_table(spark):
                    for d in (docs, docs.union(docs)))
     assert len(once) == len(twice) == 1 and once != twice
     assert manifest.build_manifest(docs.limit(0), "doc_id", "lang", FIELDS).count() == 0
+
+
+def test_one_row_in_each_partition(spark):
+    docs = frame(spark, ["a", "b"], ["x", "y"])
+    leaves = [plain_leaf(i, lang, text) for i, (lang, text) in enumerate(["xa", "yb"])]
+    rows = manifest.build_manifest(docs, "doc_id", "lang", FIELDS).orderBy("doc_id").collect()
+    assert [(r.leaf, r.subroot, r.root) for r in rows] == [(leaf, leaf, hashed(*leaves)) for leaf in leaves]
