@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicrate.llm import (
-    decontaminate, identifiers, language, lattice, mixing, neighbours, simhash, templates, tokencount,
+    decontaminate, identifiers, language, lattice, minhash, mixing, neighbours, simhash, templates, tokencount,
 )
 from civicrate.sources.tables import read_table
 
@@ -85,3 +85,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = neighbours.nearest(vectors, F.col("id") % 20 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_by_shared_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its number of shingles, its near-duplicate group, and whether it is the one to keep."""
+    grouped = minhash.group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
