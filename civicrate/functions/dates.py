@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A receipt time as exported: MM/dd/yyyy hh:mm:ss a (12-hour clock).
-RECEIVED_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):([0-5]\d):([0-5]\d) ([AaPp][Mm])$"
+RECEIVED_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):([0-5]\d):([0-5]\d) ([AaPp][Mm])\z"
 
 # The export window's end date inside a landed file name: ..._yyyymmdd.csv
-EXPORT_DATE_PATTERN = r"(\d{8})\.csv$"
+EXPORT_DATE_PATTERN = r"(\d{8})\.csv\z"
 
 
 def split_datetime(col: Column | str) -> dict[str, Column]:

@@ -24,11 +24,6 @@ from civicrate.functions.text import clean_fields, is_blank
 LINEAGE = ("source_file", "line_number")
 
 
-def name_columns(df: DataFrame, names: Sequence[str] = presets.INGESTED_FIELDS) -> DataFrame:
-    """Give positional columns (e.g. of a headerless CSV read) their names, in order."""
-    return df.toDF(*names)
-
-
 def header_line(fields: Sequence[str] = presets.RAW_FIELDS) -> Column:
     """True for a header line: every field equals its column name."""
     return F.coalesce(

@@ -1,49 +1,51 @@
-"""Physical layout of written complaint records: clustering by id.
+"""Physical layout of written records: files clustered and sorted by a key.
 
-Clustering hash-partitions rows by id into the requested number of files and
-sorts each file by id as text, so that every version of a complaint lives in
-one file and readers can skip files and row groups by id range. A hot id
-necessarily lands in a single file; the per-file sort spills to disk rather
-than holding that file in memory.
+Each file holds a key range of its own and is sorted by the key as text, so every version of a
+complaint lives in one file. A small table beside the files says which range each of them
+holds, and a reader of a few keys opens only the files that can hold one. A hot key
+necessarily lands in a single file; the per-file sort spills to disk rather than holding
+that file in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RANGES = "_key_ranges"
 
-def cluster_by_key(df: DataFrame, key: str, n_files: int) -> DataFrame:
-    """Rows hash-partitioned by ``key`` into ``n_files`` partitions, each sorted by ``key``."""
-    return df.repartition(n_files, F.col(key)).sortWithinPartitions(F.col(key))
 
+def write_clustered(df: DataFrame, path: str, key: str, n_files: int, mode: str = "errorifexists") -> None:
+    """Write ``n_files`` Parquet part files clustered and sorted by ``key``, and the table of their key ranges."""
+    df.repartitionByRange(n_files, key).sortWithinPartitions(key).write.mode(mode).parquet(path)
+    written = df.sparkSession.read.parquet(path).select(F.col("_metadata.file_name").alias("file_name"), key)
+    ranges = written.groupBy("file_name").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    ranges.write.parquet(f"{path}/{RANGES}")
 
-def write_clustered(df: DataFrame, path: str, key: str, n_files: int, mode: str = "errorifexists",
-                    by_range: bool = False) -> None:
-    """Write ``n_files`` Parquet part files clustered and sorted by ``key``.
 
-    With ``by_range`` each file holds a key range of its own, so a reader of few keys can leave most files unread.
-    """
-    if by_range:
-        clustered = df.repartitionByRange(n_files, key).sortWithinPartitions(key)
-    else:
-        clustered = cluster_by_key(df, key, n_files)
-    clustered.write.mode(mode).parquet(path)
+def files_holding(spark: SparkSession, path: str, keys: DataFrame) -> list[str]:
+    """Paths of the files whose key range holds at least one of ``keys`` (one column)."""
+    ranges = [tuple(r) for r in spark.read.parquet(f"{path}/{RANGES}").where("low is not null").collect()]
+    if not ranges:
+        return []
+    known = F.array(*(F.struct(*(F.lit(x).alias(n) for x, n in zip(r, ("name", "low", "high")))) for r in ranges))
+    wanted = F.col(keys.columns[0])
+    holding = F.filter(known, lambda r: wanted.between(r["low"], r["high"]))
+    names = keys.select(F.explode(holding).alias("file")).select("file.name").distinct().collect()
+    return [f"{path}/{r.name}" for r in names]
 
 
-def look_up(clustered: DataFrame, key: str, wanted: DataFrame, most_values: int = 1_000) -> DataFrame:
-    """Rows of files sorted by ``key`` whose key is in ``wanted``.
+def look_up(spark: SparkSession, path: str, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows of the clustered files at ``path`` whose key is in ``wanted``.
 
-    The scan gets the range of the wanted keys as a filter, and the keys
-    themselves if there are at most ``most_values``. By these, Parquet statistics
-    rule out files and row groups. A semi-join then keeps exactly the wanted rows.
+    Only files whose range holds a wanted key are read. Within them, the smallest and largest
+    wanted key rule out row groups. A semi-join then keeps exactly the wanted rows.
     """
     keys = wanted.select(key).where(F.col(key).isNotNull()).distinct()
-    low, high, n = keys.agg(F.min(key), F.max(key), F.count("*")).first()
-    near = clustered.where(F.col(key).between(low, high))
-    if n <= most_values:
-        near = near.where(F.col(key).isin([r[0] for r in keys.collect()]))
-    return near.join(keys, key, "left_semi").select(*clustered.columns)
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    files = files_holding(spark, path, keys)
+    held = spark.read.parquet(*files) if files else spark.read.parquet(path).limit(0)
+    return held.where(F.col(key).between(low, high)).join(keys, key, "left_semi").select(*held.columns)
 
 
 def read_with_positions(spark, path: str) -> DataFrame:
@@ -54,8 +56,3 @@ def read_with_positions(spark, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         (F.col("_metadata.row_index") + 1).alias("row_in_file"),
     )
-
-
-def preview(df: DataFrame, order: list, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of a result in a stated order (a top-k, not a sample)."""
-    return df.orderBy(*order).limit(n)

@@ -135,7 +135,7 @@ def correlations(rates: DataFrame, measures: Sequence[str], factors: Sequence[st
         both = x.isNotNull() & y.isNotNull()
         varied = (F.min(F.when(both, x)) < F.max(F.when(both, x))) & (F.min(F.when(both, y)) < F.max(F.when(both, y)))
         found.append(F.struct(F.lit(m).alias("rate"), F.lit(f).alias("factor"), F.count_if(both).alias("areas"),
-                              F.when(varied, F.corr(x, y)).alias("correlation")))
+                              F.when(varied, F.least(F.greatest(F.corr(x, y), F.lit(-1.0)), F.lit(1.0))).alias("correlation")))
     return rates.agg(F.array(*found).alias("all")).select(F.inline("all"))
 
 

@@ -129,9 +129,28 @@ def merge_area_counts_by_file(spark: SparkSession, data_dir: str, state_dir: str
     return incremental.merge_counts_by_file(spark, read_complaints(spark, data_dir), state, parts)
 
 
+def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All columns of the latest exported version of each complaint, from one pass over the export."""
+    accepted = cleaning.ingest_complaints(read_complaints(spark, data_dir), keep=cleaning.LINEAGE)
+    return incremental.latest_versions(accepted.where("id is not null"))
+
+
+def dated_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current complaints with a readable date of receipt, ``received``."""
+    return current_complaints(spark, data_dir).withColumn("received", parse_received("date_received").cast("date")) \
+        .where("received is not null")
+
+
+def complaint_version_history(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                              parts: int = 2) -> DataFrame:
+    """Every version of each complaint with the dates from which and until which it was valid."""
+    state = state_dir or new_folder(spark, "complaint_versions")
+    return incremental.version_history(spark, read_complaints(spark, data_dir), state, parts)
+
+
 def repeat_complaint_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings with several complaints: how many, of how many kinds, and over what period."""
-    latest = latest_complaints(spark, data_dir, parts=1)
+    latest = current_complaints(spark, data_dir)
     received = parse_received("date_received").cast("date")
     return latest.where("BIN is not null").groupBy("BIN").agg(
         F.count("*").alias("complaints"), F.count_distinct(F.upper("complaint_type")).alias("complaint_types"),

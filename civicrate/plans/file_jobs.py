@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civicrate import presets
 from civicrate.functions.numeric import ratio
 from civicrate.operators import census, cleaning, counts, layout, rates
-from civicrate.plans.complaint_jobs import ingested, latest_complaints, normalized
+from civicrate.plans.complaint_jobs import current_complaints, ingested, normalized
 from civicrate.plans.workspace import new_folder, publish_new
 from civicrate.sources import csv, lines, workbooks
 from civicrate.sources.tables import read_census, read_complaint_lines, read_workbooks
@@ -90,7 +90,7 @@ def merge_complaint_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = (*presets.INGESTED_FIELDS, *cleaning.LINEAGE)
     legacy = ingest_complaint_lines(spark, data_dir).where("id is not null")
     last = F.max_by(F.struct(*columns), F.struct(*cleaning.LINEAGE))
-    export = latest_complaints(spark, data_dir, parts=1).select("id", F.struct(*columns).alias("exported"))
+    export = current_complaints(spark, data_dir).select("id", F.struct(*columns).alias("exported"))
     both = export.join(legacy.groupBy("id").agg(last.alias("older")), "id", "full")
     merged = both.select(
         F.coalesce("exported", "older").alias("record"), F.col("exported").isNotNull().alias("in_export"),
@@ -106,9 +106,9 @@ def cluster_ingested_by_id_lookup(spark: SparkSession, data_dir: str, ids: DataF
     complaints that both feeds hold.
     """
     path = new_folder(spark, "ingested_by_id")
-    layout.write_clustered(ingested(spark, data_dir), path, "id", n_files, by_range=True)
+    layout.write_clustered(ingested(spark, data_dir), path, "id", n_files)
     wanted = ids if ids is not None else ingest_complaint_lines(spark, data_dir)
-    return layout.look_up(spark.read.parquet(path), "id", wanted)
+    return layout.look_up(spark, path, "id", wanted)
 
 
 def read_census_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,14 +121,15 @@ def census_workbook_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_new(spark, workbooks.check_workbooks(read_workbooks(spark, data_dir)), "census_workbook_check")
 
 
-def _releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every earlier census release in the landed workbooks, with their ``release_year``."""
     rows = workbooks.read_sheets(read_workbooks(spark, data_dir))
     return rows.withColumn("release_year", workbooks.release_year("path"))
 
 
 def race_profile_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race profile of every earlier release held in the landed workbooks."""
-    rel = _releases(spark, data_dir)
+    rel = releases(spark, data_dir)
     profile = census.race_profile(
         census.keep_populated(rel).select(
             "release_year", "GeoID", F.col("GeogName").alias("Neighborhood"), "Borough",
@@ -140,7 +141,7 @@ def race_profile_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_profile_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median age of every earlier release held in the landed workbooks."""
-    rel = _releases(spark, data_dir)
+    rel = releases(spark, data_dir)
     ages = census.keep_populated(rel).select(
         "release_year", "GeoID", F.col("GeogName").alias("Neighborhood"), "Borough",
         F.col("Pop_1E").alias("TotalPopulation"),
@@ -155,7 +156,7 @@ def area_rates_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     per-area complaint counts, as the current-sheet rates are; comparing
     releases shows how much a rate depends on which census it divides by.
     """
-    rel = census.keep_populated(_releases(spark, data_dir)).select(
+    rel = census.keep_populated(releases(spark, data_dir)).select(
         "release_year", "GeoID", F.col("GeogName").alias("Neighborhood"), "Borough",
         F.col("Pop_2E").alias("TotalPopulation"))
     by_area = counts.complaints_by_area(normalized(spark, data_dir)).select("NTA", "total_complaints")
@@ -172,7 +173,7 @@ def population_by_release(spark: SparkSession, data_dir: str, years: tuple[int,
     column list, so no extra pass to discover the years) and full-outer
     joined to the current sheet by GeoID.
     """
-    rel = _releases(spark, data_dir)
+    rel = releases(spark, data_dir)
     pivot = rel.groupBy("GeoID").agg(
         *[F.max(F.when(F.col("release_year") == y, F.col("Pop_1E"))).alias(f"pop_{y}") for y in years],
         F.max_by("GeogName", "release_year").alias("_latest_name"),

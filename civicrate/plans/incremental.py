@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from civicrate import presets
 from civicrate.functions.dates import export_date
-from civicrate.operators import cleaning, counts
+from civicrate.operators import cleaning, counts, histories
 from civicrate.plans.workspace import publish, read_if_exists
 
 LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("version", T.IntegerType())])
@@ -120,3 +120,25 @@ def merge_counts_by_file(spark: SparkSession, raw: DataFrame, state_dir: str, pa
         return current.unionByName(fresh).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in presets.COUNT_COLUMNS])
 
     return apply_in_parts(spark, raw, state_dir, merge, parts)
+
+
+def version_history(spark: SparkSession, raw: DataFrame, state_dir: str, parts: int = 2) -> DataFrame:
+    """Versions of every complaint with ``valid_from`` and ``valid_to``, extended by each new export file.
+
+    The maintained table holds the last record of each id and export date, also where it repeats
+    the one before. An export that comes late can then still split an earlier version. Files without
+    a date in their name are left out.
+    """
+    columns = (*presets.INGESTED_FIELDS, *cleaning.LINEAGE, "exported")
+
+    def merge(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+        accepted = cleaning.ingest_complaints(new_rows, keep=cleaning.LINEAGE).where("id is not null")
+        new = accepted.withColumn("exported", export_date("source_file")).where("exported is not null").select(*columns)
+        both = new if current is None else current.unionByName(new)
+        return both.groupBy("id", "exported").agg(F.max_by(F.struct(*columns), version_order()).alias("record")) \
+            .select("record.*")
+
+    records = apply_in_parts(spark, raw, state_dir, merge, parts)
+    if records is None:
+        records = merge(None, raw)
+    return histories.versions(records, "id", presets.INGESTED_FIELDS, "exported")

@@ -4,8 +4,10 @@ Spark has no workbook source, so each file is decoded on an executor inside
 ``mapInPandas`` with the standard library (``zipfile`` and ``xml.etree``):
 the sheet is found by name through the workbook's relationships, shared
 and inline strings are resolved, numeric cells become integers, and a
-skipped cell is NULL. A workbook cannot be split, so parallelism comes from
-spreading files over tasks (one file per task when there are enough tasks).
+skipped cell is NULL, as is a number that a column cannot hold. A workbook cannot
+be split, so parallelism comes from spreading files over tasks, one file per task
+by default. A file that cannot be decoded, such as a damaged or encrypted one, costs
+only its own rows, and the validation job flags it.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -29,7 +33,11 @@ from civicrate.sources.tables import CENSUS_SCHEMA
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_CELL_REF = re.compile(r"([A-Z]+)(\d*)")
+_CELL_REF = re.compile(r"([A-Z]{1,3})(\d*)")
+
+# What decoding a damaged, truncated or encrypted workbook can raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, ET.ParseError, LookupError, ValueError, TypeError,
+              AttributeError, EOFError, OSError, RuntimeError)
 
 # The four-digit release year folder in a landed workbook's path.
 RELEASE_YEAR_PATTERN = r"/(\d{4})/"
@@ -115,14 +123,11 @@ def _typed(value, spark_type: T.DataType):
         return None
     if isinstance(spark_type, T.StringType):
         return value if isinstance(value, str) else str(value)
-    if isinstance(value, bool):
-        return int(value)
-    if isinstance(value, (int, float)):
-        return int(value)
     try:
-        return int(float(str(value).strip()))
-    except ValueError:
+        number = int(value if isinstance(value, (int, float)) else float(str(value).strip()))
+    except (ValueError, OverflowError):
         return None
+    return number if -(1 << 63) <= number < 1 << 63 else None
 
 
 def _decoder(sheet: str, schema: T.StructType, header: Sequence[str] | None):
@@ -159,22 +164,28 @@ def sound_rows(content: bytes, sheet: str) -> list[list] | None:
     """The sheet's rows, or None if the workbook is damaged or lacks the sheet."""
     try:
         return sheet_rows(bytes(content), sheet)
-    except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, EOFError, NotImplementedError):
+    except UNREADABLE:
         return None
 
 
 def length_matches(content: bytes, length: int | None) -> bool:
     """Whether the file has the length that was recorded when it landed."""
-    return length is not None and int(length) == len(content)
+    return length is not None and content is not None and int(length) == len(content)
 
 
 def spread_files(workbooks: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Spread workbook rows over tasks by path, about one file per task by default.
+    """Deal workbook rows out to tasks in turn, by default one to each.
 
-    Counting and spreading look at the paths alone, so contents are read once.
+    The files are numbered from their count in each partition, so contents are read once.
     """
-    n = n_tasks or max(1, workbooks.select("path").count())
-    return workbooks.select("path", "content", "length").repartition(n, "path")
+    part = F.spark_partition_id()
+    sizes = sorted(workbooks.groupBy(part.alias("part")).count().collect())
+    starts = dict(zip((r.part for r in sizes), accumulate((r["count"] for r in sizes), initial=0)))
+    total = sum(r["count"] for r in sizes)
+    start = F.create_map(*(F.lit(n) for pair in starts.items() for n in pair))[part] if starts else F.lit(0)
+    place = start + F.monotonically_increasing_id() % (1 << 33)
+    return workbooks.select("path", "content", "length", place.alias("place")) \
+        .repartitionById(n_tasks or max(1, total), F.col("place").cast("int")).drop("place")
 
 
 def read_sheets(workbooks: DataFrame, sheet: str = presets.CENSUS_SHEET,

@@ -48,7 +48,7 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, max
 _STREAM_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
 
 
-def _run(writer, checkpoint_dir: str, available_now: bool, spark: SparkSession) -> StreamingQuery:
+def start_query(writer, checkpoint_dir: str, available_now: bool, spark: SparkSession) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     saved = {k: spark.conf.get(k, None) for k in _STREAM_PLANNING}
@@ -71,7 +71,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     ingested = cleaning.ingest_complaints(raw, keep=cleaning.LINEAGE).select(
         *cleaning.LINEAGE, "id", "complaint_type", "date_received", "NTA")
     writer = ingested.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    return _run(writer, checkpoint_dir, available_now, spark)
+    return start_query(writer, checkpoint_dir, available_now, spark)
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -133,7 +133,7 @@ def counts_stream(spark: SparkSession, landing_dir: str, publish_dir: str, check
     else:
         agg = normalized.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_complaints"))
     writer = agg.writeStream.outputMode("update").foreachBatch(publish_updates(publish_dir, keys))
-    return _run(writer, checkpoint_dir, available_now, spark)
+    return start_query(writer, checkpoint_dir, available_now, spark)
 
 
 def parse_lines_stream(spark: SparkSession, landing_dir: str, parsed_dir: str, quarantine_dir: str,
@@ -151,7 +151,7 @@ def parse_lines_stream(spark: SparkSession, landing_dir: str, parsed_dir: str, q
             staged.unpersist()
 
     writer = feed.writeStream.foreachBatch(write_batch)
-    return _run(writer, checkpoint_dir, available_now, spark)
+    return start_query(writer, checkpoint_dir, available_now, spark)
 
 
 def read_batches(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
