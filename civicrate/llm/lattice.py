@@ -9,10 +9,13 @@ is scored once for the whole corpus.
 The pieces and their first scores come from a published tokenizer. Expectation
 passes over every distinct training word turn them into probabilities of the
 pieces that new words are built from. A word seen in training is a piece of its own as
-well. With N training tokens, V of them distinct, a token was new V times in N,
-so a word with count c and lattice probability q has probability
-(c + V q) / (N + V). A word-frequency baseline is scored beside the model:
-log10((c + 1) / (N + V + 1)) for each token.
+well, which spans the word whole. With N training tokens, V of them distinct, a token
+was new V times in N, so whole words share N / (N + V) by their counts c and the other
+cuts share the rest: with their sum q, a word has probability (c + V q) / (N + V).
+The end mark is a word without letters, so its only piece is a bare word start, and
+the probabilities of all words and the end mark add up to one at most. A
+word-frequency baseline is scored beside the model: log10((c + 1) / (N + V + 1))
+for each token.
 
 Words that make up at least ``HOT_SHARE`` of all tokens are looked up within the
 scan; there can be no more than 1 / ``HOT_SHARE`` of them, which bounds what is
@@ -158,7 +161,7 @@ def score_words(words: DataFrame, weights: dict[bytes, float], n_train: int, dis
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            built = [0.0 if word == END else forward(word, known.value)[0][-1] for word in batch.column(0).to_pylist()]
+            built = [forward(word, known.value)[0][-1] for word in batch.column(0).to_pylist()]
             seen = np.log(np.maximum(batch.column(2).to_numpy(), 1e-300))
             score = (np.logaddexp(seen, np.array(built) + new) - total) / LN10
             yield pa.record_batch([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])

@@ -36,7 +36,7 @@ GRAPH_LINKS = 20
 BALANCE = 1.05
 LEAST_IN_PART = 200
 BLOCK = 8_192
-ROUNDING = 12
+SLACK = 1e-12
 
 
 def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
@@ -155,15 +155,16 @@ def best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     found: list[list[np.ndarray]] = [[], [], [], []]
     for start in range(0, len(asked), 256):
         near = asked[start:start + 256] @ points.T
-        # Matrix products of equal vectors can differ in their last bits; rounded, they tie.
-        near = np.round(near / np.maximum(np.abs(near).max(axis=1, keepdims=True), 1e-300), ROUNDING)
+        # A matrix product can differ from a row's own sum in its last bits, so near ties are summed again.
+        slack = SLACK * np.abs(near).max(axis=1)
         own_ids, keys = (queries[name].to_numpy()[start:] for name in names[:2])
-        for own, key, vector, scores in zip(own_ids, keys, asked[start:], near):
+        for own, key, vector, scores, spare in zip(own_ids, keys, asked[start:], near, slack):
             scores[ids == own] = -np.inf
-            least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+            least = np.partition(scores, -k)[-k] - spare if len(scores) > k else -np.inf
             at = np.flatnonzero((scores >= least) & (scores > -np.inf))
-            at = at[np.argsort(-scores[at], kind="stable")[:k]]
             exact = (points[at] * vector).sum(axis=1)
+            best = np.argsort(-exact, kind="stable")[:k]
+            at, exact = at[best], exact[best]
             for column, values in zip(found, (np.full(len(at), own), np.full(len(at), key), ids[at], exact)):
                 column.append(values)
     return pa.table([np.concatenate(column) for column in found], names).cast(kinds)

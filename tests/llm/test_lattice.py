@@ -53,3 +53,18 @@ def test_no_training_rows_and_empty_table(spark):
     rows = lattice.score_documents(docs, F.lit(False)).collect()
     assert [(r.n_known, r.train_tokens, r.base_score) for r in rows] == [(0, 0, 0.0)] * 2
     assert lattice.score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_are_probabilities_over_all_cuts(spark):
+    """A whole word seen in training is one more piece; with all words of a tiny alphabet, nothing is left over."""
+    chances = {b" ": 0.2, b" a": 0.3, b"a": 0.2, b"b": 0.1, b"ab": 0.2}
+    weights = {p: math.log(x) for p, x in chances.items()}
+    counts = {b"": 5, b"a": 3, b"ab": 2, b"bb": 0, b"aab": 0}
+    table = spark.createDataFrame([(w, c, c) for w, c in counts.items()], "word binary, n bigint, n_train bigint")
+    n, distinct = sum(counts.values()), sum(c > 0 for c in counts.values())
+    found = {bytes(r.word): 10 ** r.score for r in lattice.score_words(table, weights, n, distinct).collect()}
+    for word, c in counts.items():
+        cuts = [cut for cut in all_cuts(b" " + word) if all(p in chances for p in cut)]
+        spelled = sum(math.prod(chances[p] for p in cut) for cut in cuts)
+        assert found[word] == pytest.approx((c + distinct * spelled) / (n + distinct))
+    assert sum(found.values()) <= 1

@@ -57,3 +57,10 @@ def test_unusable_vectors_take_no_part(spark):
     rows = neighbours.nearest(held, F.col("id") % 20 == 0).collect()
     assert [(r.query_id, r.rank, r.id, r.score) for r in sorted(rows, key=lambda r: r.rank)] == [(0, 1, 1, 1.0), (0, 2, 2, 0.0)]
     assert neighbours.nearest(held.limit(0), F.col("id") % 20 == 0).count() == 0
+
+
+def test_near_ties_rank_by_their_exact_scores(spark):
+    points = np.array([[1.0, 0.0], *([1 + i * 2e-13, 1.0] for i in (0, 3, 1, 2))])
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id bigint, vector array<double>")
+    rows = neighbours.nearest(table, F.col("id") == 0, k=2).orderBy("rank").collect()
+    assert [(r.id, r.score) for r in rows] == [(2, 1 + 6e-13), (4, 1 + 4e-13)]
