@@ -8,9 +8,9 @@ the model knows any decides, and the word scores by their mean log frequency.
 The language with the highest sum over all words of the text wins.
 
 The model is fitted on a sample of labelled texts, about ``TEXTS_PER_LANGUAGE``
-for each language by a hash of the id, and keeps the most frequent words and
-n-grams of each. That bounds the model, which every task holds; the texts to
-identify are never shuffled.
+for each language by a hash of the id, and keeps every word and n-gram of it. A feature is
+held as its hash with the languages it occurs in, 20 bytes for each, so hundreds of languages
+fit into every task. The texts to identify are never shuffled.
 
 A text that is null or has no letters is ``und`` (undetermined) with score 0, as
 is every text if there is nothing to learn from. Otherwise the score is the
@@ -22,26 +22,32 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 TEXTS_PER_LANGUAGE = 1_000
-KEPT_WORDS = 10_000
-KEPT_GRAMS = 5_000
 LEAST_FREQUENCY = 1e-6
 REMEMBERED_CELLS = 1_000_000
+HASH_SEED = 42  # the one that Spark's xxhash64 uses
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
     """The text's runs of letters in lower case."""
-    return _LETTERS.findall(text.lower()) if text else []
+    words = _WORDS.findall(text.lower()) if text else []
+    if text and not text.isascii() and not all(map(str.isalpha, words)):
+        # Fractions and Roman numerals are word characters too, but neither letters nor digits.
+        letters = ("".join(c if c.isalpha() else " " for c in word) for word in words)
+        words = [part for word in letters for part in word.split()]
+    return words
 
 
 def grams_of(word: str, length: int) -> list[str]:
@@ -74,70 +80,92 @@ def count_features(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n"))
 
 
-def fit(
-    labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
-) -> tuple[list[str], dict[str, int], np.ndarray]:
-    """Languages, row numbers by word or n-gram, and log frequencies by row and language.
+class Model:
+    """Log frequencies of features by language: those of feature i are ``values[starts[i]:starts[i + 1]]``."""
+
+    def __init__(self, languages: list[str], features: np.ndarray, columns: np.ndarray, values: np.ndarray):
+        order = np.argsort(features, kind="stable")
+        self.languages = languages
+        self.features, starts = np.unique(features[order], return_index=True)
+        self.starts = np.append(starts, len(order)).astype(np.int64)
+        self.columns, self.values = columns[order].astype(np.int32), values[order].astype(np.float32)
+
+    def find(self, features: list[str]) -> np.ndarray:
+        """The numbers of the features, -1 for unknown ones."""
+        hashes = np.fromiter(map(xxh64_intdigest, features, repeat(HASH_SEED)), np.uint64, len(features)).view(np.int64)
+        at = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
+        return np.where(self.features[at] == hashes, at, -1)
+
+    def add_rows(self, into: np.ndarray, rows: np.ndarray, found: np.ndarray) -> None:
+        """Add each found feature's log frequencies in all languages to its row of ``into``."""
+        sizes = self.starts[found + 1] - self.starts[found]
+        entries = np.arange(sizes.sum()) + np.repeat(self.starts[found] - np.cumsum(sizes) + sizes, sizes)
+        least = np.log(LEAST_FREQUENCY)
+        into += np.bincount(rows, minlength=len(into))[:, None] * least
+        np.add.at(into, (np.repeat(rows, sizes), self.columns[entries]), self.values[entries] - least)
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """A row of log frequencies for each word, from its n-grams where it is unseen, zero where these are too."""
+        scores = np.zeros((len(words), len(self.languages)))
+        found = self.find(words)
+        known = np.flatnonzero(found >= 0)
+        self.add_rows(scores, known, found[known])
+        unseen = np.flatnonzero(found < 0).tolist()
+        for length in range(LONGEST_GRAM, 0, -1):
+            grams = [grams_of(words[i], length) for i in unseen]
+            owners = np.repeat(np.arange(len(unseen)), list(map(len, grams)))
+            found = self.find([g for own in grams for g in own])
+            hits = np.bincount(owners[found >= 0], minlength=len(unseen))
+            sums = np.zeros((len(unseen), len(self.languages)))
+            self.add_rows(sums, owners[found >= 0], found[found >= 0])
+            settled = hits > 0
+            scores[np.array(unseen, np.int64)[settled]] = sums[settled] / hits[settled, None]
+            unseen = [i for i, done in zip(unseen, settled.tolist()) if not done]
+            if not unseen:
+                break
+        return scores
 
-    ``labelled`` has doc_id, text and lang; rows without a language are left out.
-    """
+
+def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model | None:
+    """The model of ``labelled`` (doc_id, text and lang; rows without a language are left out), None without any."""
     labelled = labelled.where("lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return [], {}, np.zeros((0, 0))
+        return None
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     counts = count_features(labelled.where(draw < shares[F.col("lang")]).select("text", "lang"))
-    by_count = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "feature")
-    kept = counts.withColumn("place", F.row_number().over(by_count)) \
-        .where(F.col("place") <= F.when(F.col("length") == 0, KEPT_WORDS).otherwise(KEPT_GRAMS)).collect()
     languages = sorted(sizes)
-    column = {lang: i for i, lang in enumerate(languages)}
-    numbers: dict[str, int] = {}
-    lengths: list[int] = []
-    for row in kept:
-        if row.feature not in numbers:
-            numbers[row.feature] = len(numbers)
-            lengths.append(row.length)
-    table = np.zeros((len(numbers), len(languages)))
-    for row in kept:
-        table[numbers[row.feature], column[row.lang]] += row.n
-    for length in range(LONGEST_GRAM + 1):
-        own = np.array(lengths) == length
-        table[own] = np.log(table[own] / np.maximum(table[own].sum(axis=0), 1.0) + LEAST_FREQUENCY)
-    return languages, numbers, table
+    column = F.create_map(*(F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)))[F.col("lang")]
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang", "length"))
+    found = counts.select(F.xxhash64("feature"), column, F.log(share + LEAST_FREQUENCY)).toArrow()
+    if not len(found):
+        return None
+    return Model(languages, *(found.column(i).to_numpy() for i in range(3)))
 
 
 class WordScores(dict):
-    """Row numbers of ``table`` by word; an unseen word's row is made on first use from its n-grams."""
-
-    def __init__(self, numbers: dict[str, int], table: np.ndarray):
-        super().__init__(numbers)
-        self.numbers, self.known = numbers, len(table)
-        room = max(1, REMEMBERED_CELLS // max(1, table.shape[1]))
-        self.table = np.concatenate([table, np.zeros((room, table.shape[1]))])
-        self.used = self.known
-
-    def make_room(self) -> None:
-        """Forget unseen words once half of the room is taken; called between texts."""
-        if self.used > (self.known + len(self.table)) // 2:
-            self.clear()
-            self.update(self.numbers)
-            self.used = self.known
+    """Rows of ``table`` by word, made when a text first has the word and forgotten when ``table`` is full."""
 
-    def __missing__(self, word: str) -> int:
-        if self.used == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        for length in range(LONGEST_GRAM, 0, -1):
-            rows = [self.numbers[g] for g in grams_of(word, length) if g in self.numbers]
-            if rows:
-                self.table[self.used] = np.add.reduce(self.table.take(rows, axis=0)) / len(rows)
-                break
-        else:
-            self.table[self.used] = 0.0
-        self[word] = self.used
-        self.used += 1
-        return self[word]
+    def __init__(self, model: Model):
+        super().__init__()
+        self.model = model
+        self.table = np.zeros((max(1, REMEMBERED_CELLS // len(model.languages)), len(model.languages)))
+
+    def total(self, words: Counter) -> np.ndarray:
+        """The words' summed scores in each language."""
+        new = [word for word in words if word not in self]
+        if len(self) + len(new) > len(self.table):
+            self.clear()
+            new = list(words)
+        if len(new) > len(self.table):
+            return sum(np.fromiter((words[w] for w in part), float, len(part)) @ self.model.score(part)
+                       for part in (new[i:i + len(self.table)] for i in range(0, len(new), len(self.table))))
+        if new:
+            self.table[len(self):len(self) + len(new)] = self.model.score(new)
+            self.update(zip(new, range(len(self), len(self) + len(new))))
+        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(words.values(), np.float64, len(words)) @ self.table[at]
 
 
 def identify(documents: DataFrame, text: Column, labelled: DataFrame) -> Column:
@@ -146,22 +174,19 @@ def identify(documents: DataFrame, text: Column, labelled: DataFrame) -> Column:
 
     @F.arrow_udf("struct<lang:string, score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        languages, numbers, table = model.value
-        rows = WordScores(numbers, table)
+        scorer = WordScores(model.value) if model.value else None
         for texts in batches:
             found, scores = [], []
             for content in texts:
                 words = Counter(words_of(content.as_py()))
-                if not words or not languages:
+                if not words or scorer is None:
                     found.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                at = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
-                total = np.fromiter(words.values(), np.float64, len(words)) @ rows.table[at]
+                total = scorer.total(words)
                 best = int(total.argmax())
-                found.append(languages[best])
+                found.append(scorer.model.languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
-                rows.make_room()
             yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang", "score"])
 
