@@ -2,42 +2,48 @@
 
 Mail addresses, network addresses, payment cards and phone numbers are found by
 form. These seeds induce lexical patterns: the word before and the word after
-them. Patterns and the instances they surround, seeds or other words with a
-digit, form a graph that is scored in rounds. A pattern's confidence is the
-summed score of its instances over all places where its word occurs in the
-corpus, whatever stands beside it. An instance's score is its best pattern's
-confidence, and a seed's is one. Instances in a pattern of high confidence are
-then reported as ``other``.
-
-Only identifiers, their contexts and counts of pattern words are moved between
-tasks, never texts. The model holds at most ``MOST_PATTERNS`` patterns.
-
-Null and empty texts hold nothing. Positions count characters, the end is
-exclusive. Repeated rows are found separately, and their seeds count each time.
+them. A pattern goes on if at least ``LEAST_SHARE`` of its word's places in the corpus
+are beside a seed, which leaves out words like 'the'. The remaining patterns and all words beside
+them form a graph that is scored in rounds. A pattern's confidence is the summed score of
+its instances over all places of its word. An instance's score is its best
+pattern's confidence times the share of its own places that are in that
+pattern, and a seed's is one. Words in a pattern of high confidence are then reported
+as ``other``, unless they mostly occur elsewhere.
+
+Patterns, counts and scores stay in tables. Only a filter of fixed size reaches all tasks,
+to tell which words can belong to a pattern; what it lets through by mistake is
+dropped by an exact join. Texts never move.
+
+Null and empty texts hold nothing, and texts of any length are read whole. Positions count
+characters, the end is exclusive. Repeated rows each get their result, and their seeds count each time.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections import Counter
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
+from civicrate.llm.lattice import count_words
 from civicrate.plans.workspace import publish_new
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = "other"
 ROUNDS = 3
 LEAST_SEEDS = 3
-MOST_PATTERNS = 10_000
+LEAST_SHARE = 0.1
 CONFIDENCE = 0.5
 DOUBT = 2.0
-LEAST_LENGTH = 5
-CONTEXT_CHARACTERS = 80
+FILTER_BITS = 1 << 22
+HASH_SEED = 42  # the one that Spark's xxhash64 uses
 
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -45,12 +51,12 @@ _ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+_WORD = re.compile(r"[^ \t-\r]+")
 _MARKS = string.punctuation
 
-PLACES = "array<struct<start:int, after:int, kind:string, left:string, right:string, text:string>>"
-PLACE = pa.struct(
-    [("start", pa.int32()), ("after", pa.int32()), *((n, pa.string()) for n in ("kind", "left", "right", "text"))])
+SEEDS = "array<struct<start:int,place:int,kind:string,after:int>>"
+CONTEXTS = "array<struct<text:binary,left:binary,right:binary>>"
+FOUND = "struct<content:binary,seeds:array<struct<start:int,place:int,kind:string,after:int>>,contexts:" + CONTEXTS + ">"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -61,7 +67,7 @@ def passes_luhn(digits: str) -> bool:
 
 def is_address(text: str) -> bool:
     """Whether each of the dot-separated numbers fits into a byte."""
-    return all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in text.split("."))
+    return all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) < 256 for part in text.split("."))
 
 
 def mail_addresses(text: str) -> Iterator[tuple[int, int]]:
@@ -91,98 +97,142 @@ def find_seeds(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def find_others(text: str, seeds: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Words with a digit that touch no seed, without the punctuation around them."""
-    found, ahead = [], 0
-    for m in _NUMBERED.finditer(text):
-        while ahead < len(seeds) and seeds[ahead][1] <= m.start():
-            ahead += 1
-        if any(start < m.end() and after > m.start() for start, after, _ in seeds[ahead:ahead + len(KINDS)]):
-            continue
-        word = m[0].strip(_MARKS)
-        if len(word) >= LEAST_LENGTH:
-            start = m.start() + m[0].index(word)
-            found.append((start, start + len(word), OTHER))
+def plain(word: str) -> bytes:
+    """The word as counted in the corpus: A-Z as a-z."""
+    return word.encode().lower()
+
+
+def words_beside(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
+    """Each span's text with the whole words before and after it."""
+    words = [m.span() for m in _WORD.finditer(text)] if spans else []
+    starts = [start for start, _ in words]
+    found = []
+    for start, after, _ in spans:
+        before, behind = bisect_right(starts, start) - 2, bisect_right(starts, after - 1)
+        left = plain(text[slice(*words[before])]) if before >= 0 else None
+        right = plain(text[slice(*words[behind])]) if behind < len(words) else None
+        found.append({"text": plain(text[start:after]), "left": left, "right": right})
     return found
 
 
-def with_context(text: str, place: tuple[int, int, str]) -> dict:
-    """The place with its text and the words beside it."""
-    start, after, kind = place
-    left = text[max(0, start - CONTEXT_CHARACTERS):start].lower().split()
-    right = text[after:after + CONTEXT_CHARACTERS].lower().split()
-    right = right[1:] if after < len(text) and not text[after].isspace() else right
-    left = left[:-1] if start and not text[start - 1].isspace() else left
-    return {"start": start, "after": after, "kind": kind, "text": text[start:after],
-            "left": left[-1] if left else None, "right": right[0] if right else None}
+def content_key(text: str) -> bytes:
+    """A key that tells texts apart."""
+    return xxh3_128_digest(text.encode())
 
 
-def find_places(documents: DataFrame) -> DataFrame:
-    """``row``, ``doc_id`` and ``places``: seeds and other words with a digit, with their contexts."""
+def seed_table(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``content``, ``seeds`` and ``contexts``, the words beside them, for each row."""
 
-    @F.arrow_udf(PLACES)
-    def places(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(FOUND)
+    def find(texts: pa.Array) -> pa.Array:
         found = []
         for content in texts:
             text = content.as_py() or ""
-            seeds = find_seeds(text)
-            found.append([with_context(text, p) for p in seeds + find_others(text, seeds)])
-        return pa.array(found, pa.list_(PLACE))
+            spans = find_seeds(text)
+            seeds = [{"start": s, "place": KINDS.index(k) + 1, "kind": k, "after": e} for s, e, k in spans]
+            found.append({"content": content_key(text), "seeds": seeds, "contexts": words_beside(text, spans)})
+        seed = pa.struct([("start", pa.int32()), ("place", pa.int32()), ("kind", pa.string()), ("after", pa.int32())])
+        context = pa.struct([(name, pa.binary()) for name in ("text", "left", "right")])
+        return pa.array(found, pa.struct([
+            ("content", pa.binary()), ("seeds", pa.list_(seed)), ("contexts", pa.list_(context))]))
+
+    return documents.select("doc_id", find("text").alias("found")).select("doc_id", "found.*")
+
+
+def words_in_patterns(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Words beside those of ``patterns`` that touch no seed: ``content``, ``start``, ``after``, ``text``, ``side``, ``word``."""
+    bit = F.pmod(F.xxhash64("word"), F.lit(FILTER_BITS)).cast("int")
+    bits = np.zeros(FILTER_BITS, bool)
+    bits[patterns.select(bit.alias("bit")).distinct().toArrow().column(0).to_numpy()] = True
+    known = documents.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def beside(text: str, bits: np.ndarray) -> Iterator[tuple]:
+        words = [m.span() for m in _WORD.finditer(text)]
+        plains = [plain(text[start:after]) for start, after in words]
+        hashes = np.fromiter(map(xxh64_intdigest, plains, repeat(HASH_SEED)), np.uint64, len(words)) % np.uint64(FILTER_BITS)
+        hits = np.flatnonzero(bits[hashes]).tolist()
+        seeds = find_seeds(text) if hits else []
+        covered = np.zeros(len(text) + 1, np.int32)
+        for start, after, _ in seeds:
+            covered[start] += 1
+            covered[after] -= 1
+        covered = np.cumsum(covered)
+        for i in hits:
+            for place, side in ((i + 1, "left"), (i - 1, "right")):
+                if 0 <= place < len(words):
+                    start, after = words[place]
+                    word = text[start:after].strip(_MARKS)
+                    if word and not covered[start:after].any():
+                        start += text[start:after].index(word)
+                        yield start, start + len(word), plains[place], side, plains[i]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(known.value).view(bool)
+        for batch in batches:
+            for content in batch.column(0):
+                text = content.as_py() or ""
+                rows = list(beside(text, bits))
+                if rows:
+                    columns = [pa.array([content_key(text)] * len(rows), pa.binary()), *map(pa.array, zip(*rows))]
+                    yield pa.record_batch(columns, ["content", "start", "after", "text", "side", "word"]).cast(SCANNED)
 
-    return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", places("text").alias("places"))
+    found = documents.select("text").mapInArrow(
+        scan, "content binary, start int, after int, text binary, side string, word binary")
+    return found.join(patterns.select("side", "word"), ["side", "word"], "left_semi")
 
 
-def count_occurrences(documents: DataFrame, words: list[str]) -> DataFrame:
-    """``word`` and ``total``, how often each of the words occurs in all texts."""
-    wanted = documents.sparkSession.sparkContext.broadcast(frozenset(words))
+SCANNED = pa.schema([("content", pa.binary()), ("start", pa.int32()), ("after", pa.int32()), ("text", pa.binary()),
+                     ("side", pa.string()), ("word", pa.binary())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                found.update(filter(wanted.value.__contains__, (text.as_py() or "").lower().split()))
-        columns = [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())]
-        yield pa.record_batch(columns, ["word", "n"])
 
-    counted = documents.select("text").mapInArrow(count, "word string, n bigint")
-    return counted.groupBy("word").agg(F.sum("n").alias("total"))
+def induced_patterns(seeds: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges from patterns (side, word) to seeds, and the patterns that seeds make up a fair share of."""
+    edges = seeds.select(F.explode("contexts").alias("c")).select("c.text", F.explode(F.array(*(
+        F.struct(F.lit(side).alias("side"), F.col(f"c.{side}").alias("word")) for side in ("left", "right")))).alias("p")) \
+        .select("text", "p.*").where("word is not null").groupBy("side", "word", "text").agg(F.count("*").alias("n"))
+    patterns = edges.groupBy("side", "word").agg(F.count("*").alias("seeds"), F.sum("n").alias("beside")) \
+        .where(F.col("seeds") >= LEAST_SEEDS).join(totals, "word") \
+        .where(F.col("beside") >= LEAST_SHARE * F.col("total")).select("side", "word", "total")
+    return edges, patterns
 
 
-def trusted_patterns(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """``side``, ``word`` and ``confidence`` of the patterns that mostly surround identifiers."""
-    spark = documents.sparkSession
-    edges = occurrences.groupBy("side", "word", "text").agg(
-        F.count("*").alias("n"), F.max(F.col("kind") != OTHER).alias("is_seed"))
-    induced = edges.where("is_seed").groupBy("side", "word").agg(F.count("*").alias("seeds")) \
-        .where(F.col("seeds") >= LEAST_SEEDS).orderBy(F.desc("seeds"), "side", "word").limit(MOST_PATTERNS).collect()
-    patterns = spark.createDataFrame([(r.side, r.word) for r in induced], "side string, word string")
-    totals = count_occurrences(documents, [r.word for r in induced])
-    patterns = patterns.join(totals, "word")
-    edges = publish_new(spark, edges.join(F.broadcast(patterns), ["side", "word"]), "pattern_graph")
+def trusted_words(edges: DataFrame) -> DataFrame:
+    """``side``, ``word`` and ``text`` of words that mostly occur in patterns that mostly surround identifiers.
+
+    ``edges`` has side, word and text with their common number ``n``, the ``total`` numbers of
+    places of word and text (``own_total``), and ``is_seed``.
+    """
+    share = F.least(F.col("n") / F.col("own_total"), F.lit(1.0))
     scored = edges.withColumn("score", F.col("is_seed").cast("double"))
     for _ in range(ROUNDS):
         confidence = scored.groupBy("side", "word").agg(
             (F.sum(F.col("n") * F.col("score")) / (F.greatest(F.max("total"), F.sum("n")) + DOUBT)).alias("confidence"))
-        best = edges.join(confidence, ["side", "word"]).groupBy("text").agg(F.max("confidence").alias("best"))
+        joined = edges.join(confidence, ["side", "word"])
+        best = joined.groupBy("text").agg(F.max(F.col("confidence") * share).alias("best"))
         scored = edges.join(best, "text").withColumn("score", F.when(F.col("is_seed"), 1.0).otherwise(F.col("best")))
-    return confidence.where(F.col("confidence") >= CONFIDENCE)
+    trusted = joined.where((F.col("confidence") >= CONFIDENCE) & ~F.col("is_seed"))
+    often = trusted.groupBy("text").agg(F.sum("n").alias("inside"), F.max("own_total").alias("own_total")) \
+        .where(F.col("inside") >= LEAST_SHARE * F.col("own_total")).select("text")
+    return trusted.join(often, "text", "left_semi").select("side", "word", "text")
 
 
 def find_identifiers(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``found``, an array of (start, place of the kind, kind, after) in order."""
     spark = documents.sparkSession
-    places = publish_new(spark, find_places(documents), "identifier_places")
-    single = places.select("row", F.explode("places").alias("place")).select("row", "place.*")
-    occurrences = single.select("*", F.explode(F.array(
-        F.struct(F.lit("left").alias("side"), F.col("left").alias("word")),
-        F.struct(F.lit("right").alias("side"), F.col("right").alias("word")))).alias("pattern")) \
-        .select("row", "start", "after", "kind", "text", "pattern.*").where("word is not null")
-    trusted = trusted_patterns(documents, occurrences)
-    kind_place = F.array_position(F.array(*map(F.lit, (*KINDS, OTHER))), F.col("kind"))
-    span = F.struct("start", kind_place.alias("place"), "kind", "after")
-    discovered = occurrences.where(F.col("kind") == OTHER).join(trusted, ["side", "word"], "left_semi")
-    spans = single.where(F.col("kind") != OTHER).select("row", span.alias("span")) \
-        .unionByName(discovered.select("row", span.alias("span")).distinct())
-    found = spans.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("found"))
-    return places.select("row", "doc_id").join(found, "row", "left").select(
-        "doc_id", F.coalesce("found", F.array().cast(found.schema["found"].dataType)).alias("found"))
+    seeds = publish_new(spark, seed_table(documents), "identifier_seeds")
+    texts = documents.select(F.col("text").cast("binary").alias("text"), F.lit(False).alias("training"))
+    totals = publish_new(spark, count_words(texts).select("word", F.col("n").alias("total")), "word_totals")
+    edges, patterns = induced_patterns(seeds, totals)
+    patterns = publish_new(spark, patterns, "identifier_patterns")
+    if patterns.isEmpty():
+        return seeds.select("doc_id", F.col("seeds").alias("found"))
+    words = publish_new(spark, words_in_patterns(documents, patterns), "words_in_patterns")
+    counted = words.groupBy("side", "word", "text").agg(F.count("*").alias("n"))
+    own = totals.select(F.col("word").alias("text"), F.col("total").alias("own_total"))
+    graph = edges.withColumns({"own_total": F.col("n"), "is_seed": F.lit(True)}).unionByName(
+        counted.join(own, "text").withColumn("is_seed", F.lit(False))).join(patterns, ["side", "word"])
+    trusted = trusted_words(publish_new(spark, graph, "pattern_graph"))
+    span = F.struct("start", F.lit(len(KINDS) + 1).alias("place"), F.lit(OTHER).alias("kind"), "after")
+    more = words.join(trusted, ["side", "word", "text"], "left_semi").groupBy("content").agg(F.collect_set(span).alias("more"))
+    return seeds.join(more, "content", "left").select("doc_id", F.array_sort(
+        F.concat("seeds", F.coalesce("more", F.array().cast(SEEDS)))).alias("found"))

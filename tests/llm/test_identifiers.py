@@ -39,6 +39,8 @@ def test_contexts_discover_unseen_identifiers(spark):
     rng = random.Random(11)
     texts = [f"{sentence(rng, 8)} reachable: user{i}@mail.example.com {sentence(rng, 8)} 77{i}77" for i in range(12)]
     texts += [f"{sentence(rng, 5)} Reachable: (agent_{i}07) {sentence(rng, 5)}" for i in range(3)]
+    texts += [f"{sentence(rng, 5)} reachable: maryann, {sentence(rng, 5)}", f"{sentence(rng, 5)} maryann {sentence(rng, 5)}"]
+    texts += [f"reachable: often {'often ' * 40}"]
     texts += ODD_TEXTS
     found = {r.doc_id: [(s.start, s.after, s.kind) for s in r.found]
              for r in identifiers.find_identifiers(frame(spark, texts)).collect()}
@@ -46,7 +48,7 @@ def test_contexts_discover_unseen_identifiers(spark):
         seeds = plain_seeds(text or "")
         assert [s for s in found[i] if s[2] != identifiers.OTHER] == seeds
         others = [text[a:b] for a, b, kind in found[i] if kind == identifiers.OTHER]
-        assert others == ([f"agent_{i - 12}07"] if 12 <= i < 15 else [])
+        assert others == ([f"agent_{i - 12}07"] if 12 <= i < 15 else ["maryann"] if i == 15 else [])
 
 
 def test_repeated_rows_and_empty_table(spark):
@@ -58,3 +60,14 @@ def test_repeated_rows_and_empty_table(spark):
 def test_long_runs_take_linear_time():
     for text in ("1" * 300_000, "a" * 300_000 + "@", "1." * 100_000, "+1" + "-" * 100_000, "a@" * 100_000):
         identifiers.find_seeds(text)
+
+
+def test_addresses_of_any_length(spark):
+    docs = frame(spark, ["0" * 5_000 + ".1.1.1", "0" * 5_000 + "9.1.1.256"])
+    assert [len(r.found) for r in identifiers.find_identifiers(docs).collect()] == [1, 0]
+
+
+def test_contexts_are_whole_words():
+    text = "x" * 300 + " 10.0.0.1, " + "Y" * 300
+    assert identifiers.words_beside(text, identifiers.find_seeds(text)) == [
+        {"text": b"10.0.0.1", "left": b"x" * 300, "right": b"y" * 300}]
