@@ -86,7 +86,8 @@ def mix_sources(
         "lane string, buckets int, slots array<int>")
     draw = F.pmod(F.xxhash64(F.lit("order"), "doc_id"), F.lit(DRAWS))
     whole = documents.select(F.struct("*").alias("row"), draw.alias("draw"), source.alias("lane"))
-    dealt = whole.join(lanes, "lane").withColumn("bucket", F.floor(F.col("draw") * F.col("buckets") / DRAWS))
+    # At most about MOST_SLOTS numbers and the sources' names, so that no source's documents meet in one task.
+    dealt = whole.join(F.broadcast(lanes), "lane").withColumn("bucket", F.floor(F.col("draw") * F.col("buckets") / DRAWS))
     bucket = ["lane", "bucket"]
     before = Window.partitionBy("lane").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy(*bucket).agg(F.count("*").alias("n")) \
