@@ -13,6 +13,10 @@ fingerprints in them can link. Copies share one fingerprint, so a large group of
 copies is one row in the comparison. Each tile pair passes on only enough links
 to hold its groups together.
 
+Where more than ``CROWD`` fingerprints share a range's value, they are dealt into
+blocks of about that size, and each two blocks meet in a stream of their own. So no
+task holds more than two blocks, however many varied copies a text has.
+
 A text without words (also null or empty) has fingerprint zero and links like any
 other. Rows with the same id count as one document for the group's name and all
 stay in the result. A null id gets a row, but never names a group that has
@@ -39,6 +43,7 @@ HASH_SEED = 42
 BITS = 64
 TILE = 1024
 BLOCK = 1 << 16
+CROWD = 1 << 16
 
 
 def fingerprint_of(text: bytes | None, shingle_words: int) -> int:
@@ -102,7 +107,18 @@ def links_within(prints: np.ndarray, owners: np.ndarray, radius: int) -> Iterato
                 yield contract(owners[i + a], owners[j + b])
 
 
-def linked_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def in_streams(sharing: DataFrame, crowd: int) -> DataFrame:
+    """``stream``, print and owner: one stream for each key, or for each two blocks of a crowded key."""
+    crowded = sharing.groupBy("key").agg(F.ceil(F.count("*") / crowd).cast("int").alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = sharing.join(crowded, "key", "left").select(
+        "key", "print", "owner", F.pmod(F.xxhash64("print"), blocks).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    pair = F.least("block", "other"), F.greatest("block", "other")
+    return placed.select(F.xxhash64("key", *pair).alias("stream"), "print", "owner")
+
+
+def linked_fingerprints(prints: DataFrame, radius: int = RADIUS, crowd: int = CROWD) -> DataFrame:
     """Links (a, b) between the ``owner`` values of distinct fingerprints (``print``) within the radius."""
     edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
     ranges = F.array(*(
@@ -111,8 +127,8 @@ def linked_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         for i, (first, after) in enumerate(zip(edges, edges[1:]))
     ))
     sharing = prints.select("print", "owner", F.explode(ranges).alias("range"))
-    streams = sharing.select(F.xxhash64("range.part", "range.value").alias("key"), "print", "owner") \
-        .repartition("key").sortWithinPartitions("key", F.bit_count("print"))
+    sharing = sharing.select(F.xxhash64("range.part", "range.value").alias("key"), "print", "owner")
+    streams = in_streams(sharing, crowd).repartition("stream").sortWithinPartitions("stream", F.bit_count("print"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []

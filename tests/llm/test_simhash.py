@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from civicrate.llm import simhash
+from civicrate.operators.components import connected_components
 from tests.llm.samples import ODD_TEXTS, frame, sentence
 
 
@@ -52,11 +54,25 @@ def test_every_link_within_the_radius_is_found(spark):
     prints = sorted(prints)
     table = spark.createDataFrame(
         [(int(np.uint64(p).astype(np.int64)), i) for i, p in enumerate(prints)], "print bigint, owner bigint")
-    from civicrate.operators.components import connected_components
+    want = reachable(list(range(len(prints))), prints, 2)
     groups = {r.node: r.component for r in connected_components(simhash.linked_fingerprints(table)).collect()}
+    assert {i: groups.get(i, i) for i in want} == want
+
+
+def test_crowded_bit_ranges_are_compared_in_blocks(spark):
+    """Varied copies of one text: all fingerprints share most of their bits."""
+    rng = random.Random(6)
+    prints = sorted({sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(900)})
+    table = spark.createDataFrame(
+        [(int(np.uint64(p).astype(np.int64)), i) for i, p in enumerate(prints)], "print bigint, owner bigint")
     want = reachable(list(range(len(prints))), prints, 2)
+    groups = {r.node: r.component for r in connected_components(simhash.linked_fingerprints(table, crowd=50)).collect()}
     assert {i: groups.get(i, i) for i in want} == want
 
+    one_key = table.withColumn("key", F.lit(7))
+    streams = simhash.in_streams(one_key, 50).groupBy("stream").count().collect()
+    assert len(streams) > 100 and max(r["count"] for r in streams) < 200
+
 
 def test_tiles_link_like_all_pairs():
     rng = np.random.default_rng(5)
