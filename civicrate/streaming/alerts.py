@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from civicrate.functions.dates import parse_received
 from civicrate.operators import cleaning
 from civicrate.sources.tables import COMPLAINTS_SCHEMA
-from civicrate.streaming.exports import file_stream, start_query
+from civicrate.streaming.exports import BATCH_BYTES, file_stream, start_query
 
 ALERTS = "BIN string, alert_date date"
 STATE = "days array<int>, ids array<string>, raised array<int>"
@@ -70,9 +70,9 @@ def building_alerts(complaints: DataFrame) -> DataFrame:
 
 
 def building_alerts_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           available_now: bool = True, max_files: int = 1) -> StreamingQuery:
+                           available_now: bool = True, max_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Append an alert to the Parquet table at ``out_dir`` for each building and day that warrants one."""
-    raw = file_stream(spark, landing_dir, COMPLAINTS_SCHEMA, max_files)
+    raw = file_stream(spark, landing_dir, COMPLAINTS_SCHEMA, max_bytes)
     found = building_alerts(cleaning.ingest_complaints(raw))
     writer = found.writeStream.format("parquet").outputMode("append").option("path", out_dir)
     return start_query(writer, checkpoint_dir, available_now, spark)

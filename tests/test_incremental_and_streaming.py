@@ -118,3 +118,19 @@ def test_streaming_parse_splits_good_and_bad_lines(spark, scratch):
     want = lines.malformed(lines.tokenize(df))
     assert _bag(quarantine, ["source_file", "line_number", "field_count"]) == _bag(
         want, ["source_file", "line_number", "field_count"])
+
+
+def _batches(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "commits")))
+
+
+def test_a_backlog_of_small_exports_takes_one_batch(spark, scratch):
+    landing, done = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    _land(_exports(spark), landing, FILES)
+    exports.ingest_stream(spark, landing, os.path.join(scratch, "ingested"), done).awaitTermination()
+    assert _batches(done) == 1
+    exports.ingest_stream(spark, landing, os.path.join(scratch, "again"), f"{done}2", max_bytes=1).awaitTermination()
+    assert _batches(f"{done}2") >= len(FILES)
+    cols = ["source_file", "line_number", "id", "NTA"]
+    assert _bag(spark.read.parquet(os.path.join(scratch, "ingested")), cols) == _bag(
+        spark.read.parquet(os.path.join(scratch, "again")), cols)
