@@ -134,3 +134,13 @@ def test_a_backlog_of_small_exports_takes_one_batch(spark, scratch):
     cols = ["source_file", "line_number", "id", "NTA"]
     assert _bag(spark.read.parquet(os.path.join(scratch, "ingested")), cols) == _bag(
         spark.read.parquet(os.path.join(scratch, "again")), cols)
+
+
+def test_counts_of_a_backlog_are_published_once(spark, scratch):
+    landing, published = os.path.join(scratch, "landing"), os.path.join(scratch, "published")
+    _land(_exports(spark), landing, FILES)
+    exports.counts_stream(spark, landing, published, os.path.join(scratch, "ck")).awaitTermination()
+    assert sum(name.startswith("v=") for name in os.listdir(published)) == 1
+    batch = counts.complaints_by_area(cleaning.normalize_complaints(cleaning.ingest_complaints(_exports(spark))))
+    cols = ["NTA", "total_complaints", "mold_complaints"]
+    assert _bag(exports.read_published(spark, published), cols) == _bag(batch, cols)
