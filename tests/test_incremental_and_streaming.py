@@ -144,3 +144,12 @@ def test_counts_of_a_backlog_are_published_once(spark, scratch):
     batch = counts.complaints_by_area(cleaning.normalize_complaints(cleaning.ingest_complaints(_exports(spark))))
     cols = ["NTA", "total_complaints", "mold_complaints"]
     assert _bag(exports.read_published(spark, published), cols) == _bag(batch, cols)
+
+
+def test_monthly_counts_of_a_backlog_are_published_once(spark, scratch):
+    landing, published, keys = os.path.join(scratch, "landing"), os.path.join(scratch, "published"), ("NTA", "year", "month")
+    _land(_exports(spark), landing, FILES)
+    exports.counts_stream(spark, landing, published, os.path.join(scratch, "ck"), keys=keys, typed=False).awaitTermination()
+    assert sum(name.startswith("v=") for name in os.listdir(published)) == 1
+    batch = cleaning.normalize_complaints(cleaning.ingest_complaints(_exports(spark))).groupBy(*keys).count()
+    assert _bag(exports.read_published(spark, published), [*keys, "total_complaints"]) == _bag(batch, [*keys, "count"])
