@@ -153,3 +153,18 @@ def test_monthly_counts_of_a_backlog_are_published_once(spark, scratch):
     assert sum(name.startswith("v=") for name in os.listdir(published)) == 1
     batch = cleaning.normalize_complaints(cleaning.ingest_complaints(_exports(spark))).groupBy(*keys).count()
     assert _bag(exports.read_published(spark, published), [*keys, "total_complaints"]) == _bag(batch, [*keys, "count"])
+
+
+def _parse_backlog(spark, scratch):
+    rows = [(f"legacy_{n}.csv", 1, ",".join(["v"] * (19 - n % 2))) for n in range(4)]
+    spark.createDataFrame(rows, "source_file string, line_number long, line string") \
+        .write.partitionBy("source_file").parquet(os.path.join(scratch, "landing"))
+    folders = [os.path.join(scratch, name) for name in ("landing", "parsed", "quarantine", "ck")]
+    exports.parse_lines_stream(spark, *folders).awaitTermination()
+    return folders[1:3]
+
+
+def test_a_backlog_of_feed_files_is_parsed_in_one_batch(spark, scratch):
+    parsed, _ = _parse_backlog(spark, scratch)
+    assert os.listdir(parsed) == ["batch=0"]
+    assert _bag(spark.read.parquet(parsed), ["source_file"]) == {("legacy_0.csv",): 1, ("legacy_2.csv",): 1}
