@@ -168,3 +168,10 @@ def test_a_backlog_of_feed_files_is_parsed_in_one_batch(spark, scratch):
     parsed, _ = _parse_backlog(spark, scratch)
     assert os.listdir(parsed) == ["batch=0"]
     assert _bag(spark.read.parquet(parsed), ["source_file"]) == {("legacy_0.csv",): 1, ("legacy_2.csv",): 1}
+
+
+def test_malformed_lines_of_a_backlog_are_set_aside_in_one_batch(spark, scratch):
+    _, quarantine = _parse_backlog(spark, scratch)
+    assert os.listdir(quarantine) == ["batch=0"]
+    assert _bag(spark.read.parquet(quarantine), ["source_file", "field_count"]) == {
+        ("legacy_1.csv", 18): 1, ("legacy_3.csv", 18): 1}
