@@ -8,7 +8,7 @@ and the places where they differ become variable fields too. A line whose words
 fixed is an instance of that template, any other line is a template of its own.
 
 Only lines that agree in a whole part are compared. A line has a part more than it
-may have differing words, up to ``MOST_PARTS``, so a short log line always shares one with its like,
+may have differing places, so it always shares one with its like, however long it is,
 and a leaf full of different templates falls into small sets.
 
 The document with the smallest id keeps a template's lines, all others lose
@@ -41,7 +41,6 @@ from civicrate.plans.workspace import publish_new
 LEADING = 3
 SHORTEST = 4
 FIXED_SHARE = 0.8
-MOST_PARTS = 8
 FILTER_BITS = 1 << 26
 VARIABLE = b"<*>"
 
@@ -73,8 +72,13 @@ def line_key(fields: list[bytes]) -> int:
 
 
 def n_parts(fields: list[bytes]) -> int:
-    """How many parts the line has behind its leading words; with fewer than two, nothing in it may vary."""
-    return min(int(len(fields) * (1 - FIXED_SHARE) + 1e-9) + 1, MOST_PARTS, len(fields) - LEADING)
+    """How many parts the line has behind its leading words; with fewer than two, nothing in it may vary.
+
+    Either of two similar lines may have variable fields where the other has words, so with a
+    ``FIXED_SHARE`` of 0.8 they can differ in up to a third of all places.
+    """
+    most_differing = int(len(fields) * 2 * (1 - FIXED_SHARE) / (2 - FIXED_SHARE) + 1e-9)
+    return min(most_differing + 1, len(fields) - LEADING)
 
 
 def leaf_key(fields: list[bytes]) -> int:
@@ -140,16 +144,41 @@ def part_keys(leaf: int, fields: list[bytes]) -> list[int]:
 
 
 def similar_to_leaders(lines: np.ndarray) -> list[tuple[int, int]]:
-    """(place, leader) for rows of word codes, zero for variable fields; a row that is like no leader becomes one."""
+    """Links (place, earlier place) that join all similar rows of word codes, zero for variable fields.
+
+    A row that is like no leader becomes one. The others follow the first leader they are like. Rows that
+    follow another leader are only compared if that leader is near enough for one of them to be similar.
+    """
     given = np.count_nonzero(lines, axis=1)
-    leaders = np.zeros(len(lines), np.int64)
+    leaders, group = np.zeros(len(lines), np.int64), np.arange(len(lines))
+    followers: dict[int, list[int]] = {}
     used, found = 0, []
-    for place, line in enumerate(lines):
+
+    def equal_words(held: np.ndarray, place: int) -> np.ndarray:
+        return ((lines[held] == lines[place]) & (lines[place] != 0)).sum(axis=1)
+
+    def similar(held: np.ndarray, place: int, equal: np.ndarray) -> np.ndarray:
+        return equal >= FIXED_SHARE * np.maximum(given[held], given[place])
+
+    def link(place: int, other: int) -> None:
+        if group[place] != group[other]:
+            found.append((place, int(other)))
+            group[group == group[place]] = group[other]
+
+    for place in range(len(lines)):
         held = leaders[:used]
-        equal = ((lines[held] == line) & (line != 0)).sum(axis=1)
-        like = np.flatnonzero(equal >= FIXED_SHARE * np.maximum(given[held], given[place]))
+        equal = equal_words(held, place)
+        like = held[similar(held, place, equal)]
+        for leader in like:
+            link(place, leader)
+        nearest = FIXED_SHARE - (1 - FIXED_SHARE) / FIXED_SHARE
+        for leader in held[equal >= nearest * given[place] - 1e-9]:
+            if leader in followers and group[leader] != group[place]:
+                others = np.array(followers[leader])
+                for other in others[similar(others, place, equal_words(others, place))][:1]:
+                    link(place, other)
         if len(like):
-            found.append((place, int(held[like[0]])))
+            followers.setdefault(int(like[0]), []).append(place)
         else:
             leaders[used] = place
             used += 1
@@ -161,36 +190,36 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, numbers, codes = [], [], []
+            sets, numbers = [], []
             for leaf, line, text in zip(*(column.to_pylist() for column in batch.columns)):
-                fields = text.split(b" ")
-                keys = part_keys(leaf, fields)
+                keys = part_keys(leaf, text.split(b" "))
                 sets += keys
                 numbers += [line] * len(keys)
-                words = [0 if f == VARIABLE else xxh32_intdigest(f) | 1 for f in fields]
-                codes += [np.array(words, np.uint32).tobytes()] * len(keys)
-            yield pa.record_batch([pa.array(sets, pa.int64()), pa.array(numbers, pa.int64()), pa.array(codes, pa.binary())],
-                                  ["part", "line", "codes"])
+            yield pa.record_batch([pa.array(sets, pa.int64()), pa.array(numbers, pa.int64())], ["part", "line"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, numbers, codes = None, [], []
+        part, numbers, texts = None, [], []
         for batch in batches:
-            for key, line, words in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, line, text in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != part:
-                    yield from linked(numbers, codes)
-                    part, numbers, codes = key, [], []
+                    yield from linked(numbers, texts)
+                    part, numbers, texts = key, [], []
                 numbers.append(line)
-                codes.append(words)
-        yield from linked(numbers, codes)
+                texts.append(text)
+        yield from linked(numbers, texts)
 
-    def linked(numbers: list[int], codes: list[bytes]) -> Iterator[pa.RecordBatch]:
+    def linked(numbers: list[int], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         if len(numbers) > 1:
-            found = similar_to_leaders(np.frombuffer(b"".join(codes), np.uint32).reshape(len(codes), -1))
+            codes = [[0 if f == VARIABLE else xxh32_intdigest(f) | 1 for f in text.split(b" ")] for text in texts]
+            found = similar_to_leaders(np.array(codes, np.uint32))
             sides = ([numbers[pair[side]] for pair in found] for side in (0, 1))
             yield pa.record_batch([pa.array(side, pa.int64()) for side in sides], ["a", "b"])
 
-    parts = lines.select("leaf", "line", "fields").mapInArrow(cut, "part bigint, line bigint, codes binary")
-    return parts.repartition("part").sortWithinPartitions("part", "line").mapInArrow(compare, "a bigint, b bigint")
+    # Most parts occur in one line only. The lines' words move just for the others.
+    parts = lines.select("leaf", "line", "fields").mapInArrow(cut, "part bigint, line bigint").repartition("part")
+    shared = parts.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
+    sets = parts.join(shared, "part", "left_semi").join(lines.select("line", "fields"), "line").select("part", "line", "fields")
+    return sets.repartition("part").sortWithinPartitions("part", "line").mapInArrow(compare, "a bigint, b bigint")
 
 
 def generalise(lines: DataFrame) -> DataFrame:

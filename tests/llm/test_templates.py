@@ -89,3 +89,24 @@ def test_different_prose_of_one_length_and_start_stays(spark):
 def test_leaders_hold_what_is_mostly_equal():
     lines = np.array([[0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 4, 6], [0, 9, 9, 9, 9, 5], [0, 1, 2, 3, 7, 8], [0, 9, 9, 9, 9, 6]])
     assert templates.similar_to_leaders(lines) == [(1, 0), (4, 2)]
+
+
+def test_long_lines_that_differ_all_over_are_still_compared(spark):
+    rng = random.Random(3)
+    words = sentence(rng, 60).split()
+    changed = [f"other{i}" if i % 6 == 5 else w for i, w in enumerate(words)]
+    assert n_left(spark, [" ".join(words), " ".join(changed)]) == 1
+
+
+def test_variable_fields_in_other_places_leave_lines_comparable():
+    one = [b"open", b"the", b"gate", b"a", b"b", b"c", b"d", b"e", b"f", templates.VARIABLE, b"g", templates.VARIABLE]
+    other = one[:3] + [templates.VARIABLE] + one[4:7] + [templates.VARIABLE, b"f", b"h", b"g", b"i"]
+    assert set(templates.part_keys(1, one)) & set(templates.part_keys(1, other))
+
+
+def test_rows_with_different_leaders_are_linked():
+    lines = np.ones((4, 20), np.int64)
+    for row, places in enumerate([range(4), range(4, 8), range(2), range(4, 6)]):
+        lines[row, list(places)] = 2 + row
+    found = templates.similar_to_leaders(lines)
+    assert {place for pair in found for place in pair} == {0, 1, 2, 3} and len(found) == 3
