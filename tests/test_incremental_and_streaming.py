@@ -155,6 +155,25 @@ def test_monthly_counts_of_a_backlog_are_published_once(spark, scratch):
     assert _bag(exports.read_published(spark, published), [*keys, "total_complaints"]) == _bag(batch, [*keys, "count"])
 
 
+def _state_partitions(spark, scratch, **options):
+    """How many partitions a count's state has in a session that shuffles into 50."""
+    landing, published, done = (os.path.join(scratch, name) for name in ("landing", "published", "ck"))
+    _land(_exports(spark), landing, FILES[:1])
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "50")
+    try:
+        exports.counts_stream(spark, landing, published, done, **options).awaitTermination()
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    return sum(part.isdigit() for part in os.listdir(os.path.join(done, "state", "0")))
+
+
+def test_counts_by_area_keep_few_state_partitions(spark, scratch):
+    assert _state_partitions(spark, scratch) == max(8, spark.sparkContext.defaultParallelism)
+
+
 def _parse_backlog(spark, scratch):
     rows = [(f"legacy_{n}.csv", 1, ",".join(["v"] * (19 - n % 2))) for n in range(4)]
     spark.createDataFrame(rows, "source_file string, line_number long, line string") \
