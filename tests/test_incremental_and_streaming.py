@@ -174,6 +174,11 @@ def test_counts_by_area_keep_few_state_partitions(spark, scratch):
     assert _state_partitions(spark, scratch) == max(8, spark.sparkContext.defaultParallelism)
 
 
+def test_monthly_counts_keep_few_state_partitions(spark, scratch):
+    found = _state_partitions(spark, scratch, keys=("NTA", "year", "month"), typed=False)
+    assert found == max(8, spark.sparkContext.defaultParallelism)
+
+
 def _parse_backlog(spark, scratch):
     rows = [(f"legacy_{n}.csv", 1, ",".join(["v"] * (19 - n % 2))) for n in range(4)]
     spark.createDataFrame(rows, "source_file string, line_number long, line string") \
