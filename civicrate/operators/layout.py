@@ -9,15 +9,38 @@ that file in memory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from civicrate.plans.workspace import new_folder
 
+PIECES = 8
 RANGES = "_key_ranges"
 
 
+def in_ranges(df: DataFrame, key: str, n_files: int) -> DataFrame:
+    """The rows in ``n_files`` partitions, each with a range of ``key`` of its own and sorted by it.
+
+    Rows move in ``PIECES`` smaller ranges per partition, which are written first. A partition's one task
+    so reads its rows as compressed columns, a fraction of what they take as shuffled rows.
+    """
+    folder = new_folder(df.sparkSession, "key_range_pieces")
+    place = F.floor(F.spark_partition_id() / PIECES).cast("int")
+    df.repartitionByRange(n_files * PIECES, key).withColumn("_file", place).write.partitionBy("_file").parquet(folder)
+    schema = T.StructType([*df.schema, T.StructField("_file", T.IntegerType())])
+    pieces = df.sparkSession.read.schema(schema).parquet(folder)
+    ranges = [pieces.where(F.col("_file") == i).drop("_file").coalesce(1).sortWithinPartitions(key) for i in range(n_files)]
+    # A union of nothing but single partitions would be a single partition. This part has none.
+    none = pieces.where("_file < 0").drop("_file")
+    return reduce(DataFrame.union, ranges, none)
+
+
 def write_clustered(df: DataFrame, path: str, key: str, n_files: int, mode: str = "errorifexists") -> None:
     """Write ``n_files`` Parquet part files clustered and sorted by ``key``, and the table of their key ranges."""
-    df.repartitionByRange(n_files, key).sortWithinPartitions(key).write.mode(mode).parquet(path)
+    in_ranges(df, key, n_files).write.mode(mode).parquet(path)
     written = df.sparkSession.read.parquet(path).select(F.col("_metadata.file_name").alias("file_name"), key)
     ranges = written.groupBy("file_name").agg(F.min(key).alias("low"), F.max(key).alias("high"))
     ranges.write.parquet(f"{path}/{RANGES}")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from civicrate import presets
 from civicrate.functions.dates import export_date
 from civicrate.operators import cleaning, counts, histories
-from civicrate.plans.workspace import publish, read_if_exists
+from civicrate.plans.workspace import publish, publish_new, read_if_exists
 
 LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("version", T.IntegerType())])
 
@@ -36,24 +36,31 @@ def version_path(state_dir: str, version: int) -> str:
     return f"{state_dir}/table/v={version:06d}"
 
 
+def dated_files(rows: DataFrame) -> DataFrame:
+    """Each ``source_file`` of ``rows`` with its export date, ``exported``, and its number of rows."""
+    files = rows.groupBy("source_file").agg(F.count("*").alias("n_rows"))
+    return files.withColumn("exported", export_date("source_file"))
+
+
 def apply_files(spark: SparkSession, rows: DataFrame, state_dir: str,
-                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
+                merge: Callable[[DataFrame | None, DataFrame], DataFrame], files: DataFrame | None = None) -> DataFrame | None:
     """Fold the rows of files not applied yet into the maintained table, as its next version.
 
     ``merge(current, new_rows)`` returns the next version from the current
-    one (None before the first merge) and the new rows. Returns the newest
+    one (None before the first merge) and the new rows, which also have the date of their export,
+    ``exported``. Only ``files`` are applied, as ``dated_files`` gives them, or all. Returns the newest
     version, or None if there has never been a file.
     """
     version = current_version(spark, state_dir)
     current = spark.read.parquet(version_path(state_dir, version)) if version else None
-    files = rows.select("source_file").distinct()
+    files = (dated_files(rows) if files is None else files).select("source_file", "exported")
     log = read_if_exists(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
     if log is not None:
         files = files.join(log, "source_file", "left_anti")
     pending = publish(files, f"{state_dir}/pending/v={version + 1:06d}", "overwrite")
     if pending.isEmpty():
         return current
-    merge(current, rows.join(pending, "source_file", "left_semi")).write.mode("overwrite").parquet(
+    merge(current, rows.join(pending, "source_file")).write.mode("overwrite").parquet(
         version_path(state_dir, version + 1))
     # One part file, so that the ledger gets all of the names or none.
     applied = pending.select("source_file", F.lit(version + 1).alias("version")).coalesce(1)
@@ -68,11 +75,13 @@ def apply_in_parts(spark: SparkSession, rows: DataFrame, state_dir: str,
     The last merge is offered everything. It takes what is left, such as files
     without a date in their name, and skips what has been applied.
     """
-    day = F.unix_date(export_date("source_file"))
-    ends = rows.agg(F.percentile_approx(day, [i / parts for i in range(1, parts)])).first()[0] if parts > 1 else None
+    files = publish_new(spark, dated_files(rows), "offered_files")
+    day = F.unix_date("exported")
+    shares = [i / parts for i in range(1, parts)]
+    ends = files.agg(F.percentile(day, shares, F.col("n_rows"))).first()[0] if shares else None
     for end in ends or []:
-        apply_files(spark, rows.where(day <= end), state_dir, merge)
-    return apply_files(spark, rows, state_dir, merge)
+        apply_files(spark, rows, state_dir, merge, files.where(day <= end))
+    return apply_files(spark, rows, state_dir, merge, files)
 
 
 def version_order(record: str | None = None) -> Column:
@@ -132,13 +141,13 @@ def version_history(spark: SparkSession, raw: DataFrame, state_dir: str, parts:
     columns = (*presets.INGESTED_FIELDS, *cleaning.LINEAGE, "exported")
 
     def merge(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-        accepted = cleaning.ingest_complaints(new_rows, keep=cleaning.LINEAGE).where("id is not null")
-        new = accepted.withColumn("exported", export_date("source_file")).where("exported is not null").select(*columns)
+        accepted = cleaning.ingest_complaints(new_rows, keep=(*cleaning.LINEAGE, "exported"))
+        new = accepted.where("id is not null and exported is not null").select(*columns)
         both = new if current is None else current.unionByName(new)
-        return both.groupBy("id", "exported").agg(F.max_by(F.struct(*columns), version_order()).alias("record")) \
+        return both.groupBy("id", "exported").agg(F.max_by(F.struct(*columns), F.struct(*cleaning.LINEAGE)).alias("record")) \
             .select("record.*")
 
     records = apply_in_parts(spark, raw, state_dir, merge, parts)
     if records is None:
-        records = merge(None, raw)
+        records = merge(None, raw.withColumn("exported", export_date("source_file")))
     return histories.versions(records, "id", presets.INGESTED_FIELDS, "exported")

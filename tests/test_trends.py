@@ -62,6 +62,21 @@ def test_hot_spots_equal_brute_force(spark, monkeypatch, block):
     assert places.hot_spots(table.limit(0)).count() == 0
 
 
+def test_most_neighbours_are_counted_without_comparing_them():
+    rng = np.random.default_rng(4)
+    points = np.radians([40.7 + rng.random(6_000) * 0.006, -73.9 + rng.random(6_000) * 0.008])
+    strips = places.Strips(points, 200.0)
+    counts, compared = np.zeros(300, int), 0
+    for first, _, last, rim in strips.near(points[:, :300]):
+        counts += last - first
+        for place, _ in rim:
+            np.add.at(counts, place, 1)
+            compared += len(place)
+    apart = places.distances(*points[:, :300, None], *points[:, None])
+    assert counts.tolist() == (apart <= 200).sum(axis=1).tolist()
+    assert compared < 0.1 * counts.sum()
+
+
 def test_only_plain_numbers_within_range_are_degrees(spark):
     texts = ["40.5", "-7", "+.5", "1e1", "NaN", "91", " 4", "4\n", "", None]
     table = spark.createDataFrame([(t,) for t in texts], "x string").select(places.degrees("x", 90.0))
@@ -161,6 +176,20 @@ def test_suggested_names_are_census_names(spark, small_dir):
         assert lost[r.name] == r.total_complaints
 
 
+def test_export_dates_are_read_once_per_file(spark, scratch):
+    names = [f"export_{d}.csv" for d in (20200101, 20200102, 20200103)] + ["undated.csv"]
+    rows = spark.createDataFrame([(name, i) for name in names for i in range(5)], "source_file string, line_number long")
+    merged = []
+
+    def merge(current, new_rows):
+        assert "regexp" not in new_rows._jdf.queryExecution().optimizedPlan().toString()
+        merged.append({(r.source_file, str(r.exported)) for r in new_rows.collect()})
+        return new_rows if current is None else current.unionByName(new_rows)
+
+    assert incremental.apply_in_parts(spark, rows, scratch, merge).count() == 20
+    assert merged == [{(names[0], "2020-01-01"), (names[1], "2020-01-02")}, {(names[2], "2020-01-03"), (names[3], "None")}]
+
+
 def test_version_history_is_the_same_in_any_order_of_files(spark, scratch):
     files = [f"export_{i}_2020010{i}.csv" for i in range(1, 8)]
     kinds = ["Mold", "Mold", "Odor", None, "Mold", "Mold", "Odor"]
