@@ -7,10 +7,13 @@ return it read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicrate.functions.dates import parse_received
+from civicrate import presets
+from civicrate.functions.dates import export_date, parse_received
 from civicrate.operators import cleaning, counts
 from civicrate.plans import incremental
 from civicrate.plans.workspace import new_folder, publish_new
@@ -129,15 +132,21 @@ def merge_area_counts_by_file(spark: SparkSession, data_dir: str, state_dir: str
     return incremental.merge_counts_by_file(spark, read_complaints(spark, data_dir), state, parts)
 
 
-def current_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All columns of the latest exported version of each complaint, from one pass over the export."""
-    accepted = cleaning.ingest_complaints(read_complaints(spark, data_dir), keep=cleaning.LINEAGE)
-    return incremental.latest_versions(accepted.where("id is not null"))
+def current_complaints(spark: SparkSession, data_dir: str,
+                       fields: Sequence[str] = presets.INGESTED_FIELDS[1:]) -> DataFrame:
+    """``id``, ``fields`` and lineage of the latest exported version of each complaint, from one pass over the export.
+
+    Only these columns are sorted and shuffled.
+    """
+    raw = read_complaints(spark, data_dir).withColumn("exported", export_date("source_file"))
+    accepted = cleaning.ingest_complaints(raw, keep=(*cleaning.LINEAGE, "exported")).where("id is not null")
+    return incremental.latest_versions(accepted.select("id", *fields, *cleaning.LINEAGE, "exported"))
 
 
 def dated_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current complaints with a readable date of receipt, ``received``."""
-    return current_complaints(spark, data_dir).withColumn("received", parse_received("date_received").cast("date")) \
+    latest = current_complaints(spark, data_dir, ("BIN", "NTA", "complaint_type", "date_received"))
+    return latest.withColumn("received", parse_received("date_received").cast("date")) \
         .where("received is not null")
 
 
@@ -150,7 +159,7 @@ def complaint_version_history(spark: SparkSession, data_dir: str, state_dir: str
 
 def repeat_complaint_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings with several complaints: how many, of how many kinds, and over what period."""
-    latest = current_complaints(spark, data_dir)
+    latest = current_complaints(spark, data_dir, ("BIN", "complaint_type", "date_received"))
     received = parse_received("date_received").cast("date")
     return latest.where("BIN is not null").groupBy("BIN").agg(
         F.count("*").alias("complaints"), F.count_distinct(F.upper("complaint_type")).alias("complaint_types"),

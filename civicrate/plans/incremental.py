@@ -84,20 +84,21 @@ def apply_in_parts(spark: SparkSession, rows: DataFrame, state_dir: str,
     return apply_files(spark, rows, state_dir, merge, files)
 
 
-def version_order(record: str | None = None) -> Column:
+def version_order(record: str) -> Column:
     """What versions of a record are ordered by: export date, file name and line."""
-    of = F.col(record).getField if record else F.col
+    of = F.col(record).getField
     return F.struct(export_date(of("source_file")), of("source_file"), of("line_number"))
 
 
 def latest_versions(df: DataFrame, key: str = "id") -> DataFrame:
     """The last version of each key, ordered by export date, file name and line.
 
+    ``df`` also has the date of each row's export, ``exported``, which the result leaves out.
     ``max_by`` aggregates partially before the shuffle, so a key with many
     versions reaches its reducer as one candidate per map task.
     """
-    rec = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(key).agg(F.max_by(rec, version_order()).alias("_r")).select("_r.*")
+    rec = F.struct(*[F.col(c) for c in df.columns if c != "exported"])
+    return df.groupBy(key).agg(F.max_by(rec, F.struct("exported", *cleaning.LINEAGE)).alias("_r")).select("_r.*")
 
 
 def upsert_by_id(spark: SparkSession, raw: DataFrame, state_dir: str, parts: int = 2) -> DataFrame:
@@ -105,8 +106,8 @@ def upsert_by_id(spark: SparkSession, raw: DataFrame, state_dir: str, parts: int
     columns = (*presets.INGESTED_FIELDS, *cleaning.LINEAGE)
 
     def merge(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-        accepted = cleaning.ingest_complaints(new_rows, keep=cleaning.LINEAGE)
-        new = latest_versions(accepted.where("id is not null").select(*columns))
+        accepted = cleaning.ingest_complaints(new_rows, keep=(*cleaning.LINEAGE, "exported"))
+        new = latest_versions(accepted.where("id is not null").select(*columns, "exported"))
         if current is None:
             return new
         held = current.select("id", F.struct(*columns).alias("held"))

@@ -32,7 +32,7 @@ def complaints_by_valid_release(spark: SparkSession, data_dir: str) -> DataFrame
 
 def complaint_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places where complaints crowd together within 200 metres, whatever area they belong to."""
-    placed = current_complaints(spark, data_dir).select(
+    placed = current_complaints(spark, data_dir, ("latitude", "longitude")).select(
         "id", places.degrees("latitude", 90.0).alias("latitude"), places.degrees("longitude", 180.0).alias("longitude"))
     return places.hot_spots(placed)
 

@@ -16,6 +16,7 @@ from civicrate.operators import histories, places, resampling, similar_names
 from civicrate.operators.modeling import complete_rows
 from civicrate.plans import complaint_jobs, file_jobs, incremental, study_jobs, trend_jobs
 from civicrate.streaming import alerts
+from tests.conftest import as_bag
 from tests.rows import header_row, raw_frame, raw_row
 from tests.test_modeling import numpy_elastic_net
 
@@ -77,6 +78,13 @@ def test_most_neighbours_are_counted_without_comparing_them():
     assert compared < 0.1 * counts.sum()
 
 
+def test_hot_spots_move_only_the_columns_they_use(spark, small_dir):
+    fields = ["id", "latitude", "longitude", "source_file", "line_number"]
+    placed = complaint_jobs.current_complaints(spark, small_dir, ("latitude", "longitude"))
+    assert placed.columns == fields
+    assert as_bag(placed.collect()) == as_bag(complaint_jobs.current_complaints(spark, small_dir).select(*fields).collect())
+
+
 def test_only_plain_numbers_within_range_are_degrees(spark):
     texts = ["40.5", "-7", "+.5", "1e1", "NaN", "91", " 4", "4\n", "", None]
     table = spark.createDataFrame([(t,) for t in texts], "x string").select(places.degrees("x", 90.0))
