@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,8 +145,9 @@ def version_history(spark: SparkSession, raw: DataFrame, state_dir: str, parts:
         accepted = cleaning.ingest_complaints(new_rows, keep=(*cleaning.LINEAGE, "exported"))
         new = accepted.where("id is not null and exported is not null").select(*columns)
         both = new if current is None else current.unionByName(new)
-        return both.groupBy("id", "exported").agg(F.max_by(F.struct(*columns), F.struct(*cleaning.LINEAGE)).alias("record")) \
-            .select("record.*")
+        # Most groups are a single row, so rows are sorted once, after the shuffle.
+        by_line = Window.partitionBy("id", "exported").orderBy(*cleaning.LINEAGE)
+        return both.withColumn("_later", F.lead(F.lit(True)).over(by_line)).where("_later is null").drop("_later")
 
     records = apply_in_parts(spark, raw, state_dir, merge, parts)
     if records is None:

@@ -15,6 +15,7 @@ from civicrate import presets
 from civicrate.operators import histories, places, resampling, similar_names
 from civicrate.operators.modeling import complete_rows
 from civicrate.plans import complaint_jobs, file_jobs, incremental, study_jobs, trend_jobs
+from civicrate.sources.tables import read_complaints
 from civicrate.streaming import alerts
 from tests.conftest import as_bag
 from tests.rows import header_row, raw_frame, raw_row
@@ -198,6 +199,19 @@ def test_export_dates_are_read_once_per_file(spark, scratch):
     assert merged == [{(names[0], "2020-01-01"), (names[1], "2020-01-02")}, {(names[2], "2020-01-03"), (names[3], "None")}]
 
 
+def test_version_history_sorts_rows_only_after_they_are_shuffled(spark, small_dir, scratch, monkeypatch):
+    plans = []
+
+    def capture(_, rows, state_dir, merge, parts):
+        merged = merge(None, rows.withColumn("exported", F.lit("2020-01-01").cast("date")))
+        plans.append(merged._jdf.queryExecution().sparkPlan().toString())
+        return merged
+
+    monkeypatch.setattr(incremental, "apply_in_parts", capture)
+    incremental.version_history(spark, read_complaints(spark, small_dir), scratch)
+    assert "Window" in plans[0] and "Aggregate" not in plans[0]
+
+
 def test_version_history_is_the_same_in_any_order_of_files(spark, scratch):
     files = [f"export_{i}_2020010{i}.csv" for i in range(1, 8)]
     kinds = ["Mold", "Mold", "Odor", None, "Mold", "Mold", "Odor"]
